@@ -143,14 +143,18 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
     f1_1, f1_0 = ratio(2 * p1 * r1, p1 + r1), ratio(2 * p0 * r0, p0 + r0)
     s1, s0 = tp + fn, tn + fp
     acc = ratio(tp + tn, n)
+    def row(label, precision, recall, f1, support):
+        return F.struct(F.lit(label).alias("label"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
     rows = F.array(
-        F.struct(F.lit("0").alias("label"), p0.alias("precision"), r0.alias("recall"),
-                 f1_0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1_1, s1),
-        F.struct(F.lit("accuracy"), acc, acc, acc, n),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
-        F.struct(F.lit("weighted avg"), ratio(p0 * s0 + p1 * s1, n), ratio(r0 * s0 + r1 * s1, n),
-                 ratio(f1_0 * s0 + f1_1 * s1, n), n))
+        row("0", p0, r0, f1_0, s0),
+        row("1", p1, r1, f1_1, s1),
+        row("accuracy", acc, acc, acc, n),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
+        row("weighted avg", ratio(p0 * s0 + p1 * s1, n), ratio(r0 * s0 + r1 * s1, n),
+            ratio(f1_0 * s0 + f1_1 * s1, n), n))
     return (counts.select(F.inline(rows))
             .select("label", F.col("precision").cast("double"), F.col("recall").cast("double"),
                     F.col("f1").cast("double"), F.col("support").cast("bigint")))
