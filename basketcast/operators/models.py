@@ -27,6 +27,10 @@ TEXT = OUTLET_TEXT + PRODUCT_TEXT
 SEED = 42
 # Deepest tree Spark ML grows.
 MAX_TREE_DEPTH = 30
+# Training knobs that change speed, not the fitted trees: more nodes split per
+# pass over the data, and each row's node kept in a cached, checkpointed column
+# instead of re-walking the tree from the root on every level.
+TREE_TRAINING = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 
 
 def uniform_baseline(rows: DataFrame, keys: list[str] = KEYS, seed: int = SEED) -> DataFrame:
@@ -76,7 +80,8 @@ def logistic(sum_weights: float) -> LogisticRegression:
 
 def boosted() -> GBTClassifier:
     return GBTClassifier(featuresCol="features", labelCol="target", weightCol="weight",
-                         maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic", seed=SEED)
+                         maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic", seed=SEED,
+                         **TREE_TRAINING)
 
 
 def tree(max_depth: int | None = None, min_leaf: int = 1, impurity: str = "gini",
@@ -89,7 +94,7 @@ def tree(max_depth: int | None = None, min_leaf: int = 1, impurity: str = "gini"
     common = dict(featuresCol="features", labelCol="target", weightCol="weight",
                   maxDepth=depth, minInstancesPerNode=min_leaf, impurity=impurity,
                   minWeightFractionPerNode=min_weight_fraction, minInfoGain=min_info_gain,
-                  maxBins=max_bins, seed=SEED)
+                  maxBins=max_bins, seed=SEED, **TREE_TRAINING)
     if feature_subset in (None, "all"):
         return DecisionTreeClassifier(**common)
     return RandomForestClassifier(numTrees=1, bootstrap=False,

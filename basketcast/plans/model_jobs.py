@@ -190,3 +190,52 @@ from f"""
 WEIGHTED_F1_SQL = f"""
 {_PER_CLASS_SQL}
 select n as rows, (f0 * (tn + fp) + f1 * (tp + fn)) / n as weighted_f1 from f"""
+
+
+# ---------------------------------------------------------------- model study
+
+def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's comparison: uniform, logistic, boosted and tree models
+    fitted on the active panel's train split and scored on its valid split.
+
+    Features are fitted once on train and the assembled vectors persisted, so
+    the four learners share one preprocessing pass.
+    """
+    from basketcast.operators.panel import active_panel, split_bounds, split_label
+    t = tables(spark, data_dir)
+    panel = active_panel(t.purchases, t.products)
+    bounds = panel.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    train_end, valid_end = split_bounds(F.col("first"), F.col("last"))
+    cut = bounds.select(train_end.alias("train_end"), valid_end.alias("valid_end"))
+    labelled = (panel.crossJoin(F.broadcast(cut))
+                .withColumn("split", split_label(F.col("week_start"), F.col("train_end"),
+                                                 F.col("valid_end")))
+                .drop("train_end", "valid_end"))
+    enriched = enrich_dimensions(labelled, t.outlets, t.products)
+    prep = models.feature_prep(scaler="standard")
+    train_rows = enriched.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [train_rows]
+    try:
+        fitted = prep.fit(train_rows)
+        counts = models.class_counts(train_rows)
+        n = counts.collect()[0]["n"]
+        train = fitted.transform(train_rows).select(*KEYS, "target", "features")
+        valid = (fitted.transform(enriched.filter(F.col("split") == "valid"))
+                 .select(*KEYS, "target", "features").persist(StorageLevel.MEMORY_AND_DISK))
+        balanced = models.with_weights(train, counts, "balanced").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        ratio_w = models.with_weights(train, counts, "ratio")
+        cached += [valid, balanced]
+        parts = [metrics.model_summary(models.uniform_baseline(valid), "uniform_baseline")]
+        for name, clf, data in (("logistic_model", models.logistic(float(n)), balanced),
+                                ("boosted_model", models.boosted(), ratio_w),
+                                ("tree_model", models.tree(), balanced)):
+            scored = models.score(clf.fit(data), valid)
+            parts.append(metrics.model_summary(scored, name))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.checkpoint()
+    finally:
+        for df in cached:
+            df.unpersist()
