@@ -152,3 +152,22 @@ def pair_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted-pair lines set aside, with their file name and the reason."""
     t = tables(spark, data_dir)
     return metrics.parse_pair_lines(t.pair_lines)[1]
+
+
+PAIR_FILE_REJECTS_SQL = r"""
+with l as (
+  select file_name, line,
+         coalesce(try_cast(regexp_extract(file_name, '^pairs_batch_t([0-9]+)\.csv$', 1) as integer), -1)
+           as batch_id,
+         string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ',') as f
+  from pair_files),
+v as (select *, regexp_replace(f[1], '^\s+|\s+$', '', 'g') as a,
+             regexp_replace(f[2], '^\s+|\s+$', '', 'g') as b from l)
+select file_name, line,
+       case when batch_id < 0 then 'file name without batch number'
+            when len(f) <> 2 then 'not two comma-separated fields'
+            else 'field is not an unsigned integer' end as reason
+from v
+where batch_id < 0 or len(f) <> 2
+   or not (regexp_full_match(a, '[0-9]+') and regexp_full_match(b, '[0-9]+')
+           and try_cast(a as bigint) is not null and try_cast(b as bigint) is not null)"""
