@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.dates import iso_monday, iso_week, iso_year, week_start
 from basketcast.operators.common import BROADCAST_ROW_LIMIT
 from basketcast.operators.transactions import positive_transactions, valid_transactions
+from basketcast.session import materialize
 
 KEYS = ["customer_id", "product_id", "week_start"]
 TRAIN_FRACTION = 0.6
@@ -88,8 +89,12 @@ class DensePanel:
     valid_fraction: float = VALID_FRACTION
 
     @classmethod
-    def from_transactions(cls, tx: DataFrame, **kw) -> "DensePanel":
-        return cls(positive_keys(tx), **kw)
+    def from_transactions(cls, tx: DataFrame, materialized: bool = True, **kw) -> "DensePanel":
+        """Panel of the positive lines of ``tx``.  The weekly keys are read by
+        several aggregates, so by default they are computed once and
+        checkpointed (far fewer rows than the order lines they come from)."""
+        keys = positive_keys(tx)
+        return cls(materialize(keys) if materialized else keys, **kw)
 
     def totals(self) -> DataFrame:
         """One row: customers, products, weeks, first_week, last_week,

@@ -18,15 +18,31 @@ def append_batches(history: DataFrame, batches: DataFrame) -> DataFrame:
     return hist.unionByName(batches.select(*TX_COLUMNS, F.col("batch_id").cast("int")))
 
 
+def is_positive(c: str = "items") -> F.Column:
+    """A real purchase: a quantity above 0 (null and NaN are not).  The
+    comparison is pushed down to the Parquet scan."""
+    return (F.col(c) > 0) & ~F.isnan(F.col(c))
+
+
+def is_non_negative(c: str = "items") -> F.Column:
+    return (F.col(c) >= 0) & ~F.isnan(F.col(c))
+
+
+def clean_items(df: DataFrame, c: str = "items") -> DataFrame:
+    """NaN quantities as null, for output only: applied before a filter it
+    would keep the filter from reaching the scan."""
+    return df.withColumn(c, F.nanvl(F.col(c), F.lit(None).cast("double")))
+
+
 def valid_transactions(tx: DataFrame) -> DataFrame:
-    """Lines with a non-negative quantity (zero kept, null and returns dropped):
-    the input of the study panel."""
-    return tx.filter(F.col("items") >= 0)
+    """Lines with a non-negative quantity (zero kept, null, NaN and returns
+    dropped): the input of the study panel."""
+    return tx.filter(is_non_negative())
 
 
 def positive_transactions(tx: DataFrame) -> DataFrame:
     """Lines with a positive quantity: the input of training, scoring and drift."""
-    return tx.filter(F.col("items") > 0)
+    return tx.filter(is_positive())
 
 
 def enrich_dimensions(rows: DataFrame, outlets: DataFrame, products: DataFrame,

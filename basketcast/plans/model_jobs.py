@@ -20,7 +20,7 @@ from basketcast.operators.pair_rate import PAIR_KEYS, fit_pair_rate_on_keys
 from basketcast.operators.panel import KEYS, DensePanel
 from basketcast.operators.transactions import enrich_dimensions
 from basketcast.plans.base import DENSE_GRID_SQL, PAIR_RATE_SQL, TOTALS_SQL, dense_panel_of, tables
-from basketcast.session import work_dir
+from basketcast.session import materialize, work_dir
 
 OUT = [*KEYS, "target", "prediction", "probability"]
 
@@ -59,7 +59,7 @@ def panel_splits(spark: SparkSession, data_dir: str):
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Checkpoint the result so it survives the release of the cached inputs."""
-    return df.checkpoint()
+    return materialize(df)
 
 
 def uniform_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.checkpoint()
+        return materialize(out)
     finally:
         for df in cached:
             df.unpersist()

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import drift as drift_ops
 from basketcast.operators.common import ratio
-from basketcast.operators.pair_rate import PAIR_KEYS, PairRateModel, fit_pair_rate
+from basketcast.operators.pair_rate import (
+    PAIR_KEYS, PairRateModel, fit_pair_rate, fit_pair_rate_on_keys,
+)
 from basketcast.operators.panel import DensePanel, positive_keys
-from basketcast.operators.transactions import append_batches, positive_transactions, realised_pairs
+from basketcast.operators.transactions import (
+    append_batches, clean_items, positive_transactions, realised_pairs,
+)
 from basketcast.plans.base import (
     BATCHES_SQL, HISTORY_SQL, PAIR_RATE_SQL, POS_KEYS_SQL, all_transactions, pair_rate_sql, tables,
 )
-from basketcast.session import path_exists, work_dir
+from basketcast.session import materialize, path_exists, work_dir
 from basketcast.sources import files
 from basketcast.sources.tables import REQUIRED_COLUMNS
 
@@ -56,7 +60,7 @@ def ingest_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Read the history with its declared schema (failing on a missing
     column), write it as the clean history table and return that table."""
     out = out_dir or work_dir(spark, "history")
-    tables(spark, data_dir).purchases.write.mode("overwrite").parquet(out)
+    clean_items(tables(spark, data_dir).purchases).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*TX_OUT)
 
 
@@ -65,11 +69,22 @@ def ingest_batches(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     files already recorded in the load log."""
     root = out_dir or work_dir(spark, "batches")
     table, log = f"{root}/table", f"{root}/loaded"
-    files.ingest_batch_files(spark, tables(spark, data_dir).batches, table, log)
+    files.ingest_batch_files(spark, clean_items(tables(spark, data_dir).batches), table, log)
     return (files.read_batch_table(spark, table)
             .select(*TX_OUT, F.col("batch_id").cast("int")))
 
 
+VALIDATE_INPUTS_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, count(*) as rows, []::varchar[] as missing_columns, "
+    f"true as ok from {t}" for t in REQUIRED_COLUMNS)
+
+INGEST_HISTORY_SQL = f"""
+select customer_id, product_id, purchase_date, order_id, items from ({HISTORY_SQL})"""
+
+INGEST_BATCHES_SQL = f"""
+select customer_id, product_id, purchase_date, order_id, items, batch_id from ({BATCHES_SQL})"""
+
+
 # ---------------------------------------------------------------- drift
 
 def save_drift_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,11 +137,11 @@ def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = tables(spark, data_dir)
     tx = all_transactions(t)
     panel = DensePanel.from_transactions(tx)
-    model = fit_pair_rate(tx)
+    model = PairRateModel(fit_pair_rate_on_keys(panel))
     target = panel.keys.agg(F.date_add(F.max("week_start"), 7).alias("week_start"))
     forecast = (model.positives().crossJoin(F.broadcast(target))
                 .select(*PAIR_KEYS, "week_start", "probability"))
-    forecast = forecast.checkpoint()
+    forecast = materialize(forecast)
     files.write_pairs_csv(forecast, out_dir or work_dir(spark, "forecast"),
                           latest_batch_number(t.batches))
     return forecast
@@ -151,7 +166,7 @@ def score_latest_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = fit_pair_rate(all_transactions(t))
     n = latest_batch_number(t.batches)
     scored = score_batch(t.batches.filter(F.col("batch_id") == n), model)
-    scored = scored.select("batch_id", *PAIR_KEYS).checkpoint()
+    scored = materialize(scored.select("batch_id", *PAIR_KEYS))
     files.write_pairs_csv(scored, out_dir or work_dir(spark, "scored"), n)
     return scored
 

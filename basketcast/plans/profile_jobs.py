@@ -137,3 +137,32 @@ def approx_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_scaler_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and IQR of positive order quantities."""
     return profile.approx_quantiles(_positive_items(spark, data_dir), "items")
+
+
+# Stored columns of the raw tables and whether each is floating, for the SQL below.
+_RAW_COLUMNS = {
+    "purchases": [("customer_id", "numeric", False), ("product_id", "numeric", False),
+                  ("purchase_date", "excluded", False), ("order_id", "numeric", False),
+                  ("items", "excluded", True)],
+    "purchase_batches": [("customer_id", "numeric", False), ("product_id", "numeric", False),
+                         ("purchase_date", "excluded", False), ("order_id", "numeric", False),
+                         ("items", "excluded", True), ("batch_file", "categorical", False)],
+    "outlets": [("customer_id", "numeric", False), ("region_id", "numeric", False),
+                ("customer_type", "categorical", False), ("Y", "numeric", True),
+                ("X", "numeric", True), ("num_deliver_per_week", "numeric", False),
+                ("num_visit_per_week", "numeric", False)],
+    "products": [("product_id", "numeric", False), ("brand", "categorical", False),
+                 ("category", "categorical", False), ("sub_category", "categorical", False),
+                 ("segment", "categorical", False), ("package", "categorical", False),
+                 ("size", "numeric", True)],
+}
+
+NULL_COUNTS_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where \"{c}\" is null"
+    + (f" or isnan(\"{c}\")" if floating else "") + f") as nulls from {t}"
+    for t, cols in _RAW_COLUMNS.items() for c, _, floating in cols)
+
+TABLE_PROFILE_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, (select count(*) from {t}) as rows, '{c}' as column_name, "
+    f"'{role}' as role"
+    for t, cols in _RAW_COLUMNS.items() for c, role, _ in cols)

@@ -3,11 +3,10 @@ shared work folder that jobs write their outputs and checkpoints to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less UTC dates and adaptive execution.
 DEFAULT_CONF = {
@@ -80,8 +79,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes"}
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back: later stages reuse it without recomputing its lineage, and
+    a lost executor costs a re-read rather than a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

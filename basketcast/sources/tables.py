@@ -1,10 +1,11 @@
 """Typed readers for the input tables.
 
-Each reader selects the required columns by name (case-insensitively), casts
-them to the engine's types and turns NaN quantities into nulls, so that every
-later filter sees SQL semantics (in Spark ``NaN > 0`` is true).  Only the
-selected columns reach the Parquet scan, and filters applied later are pushed
-down into it.
+Each reader selects the required columns by name (case-insensitively) and casts
+them to the engine's types.  Quantities are left as stored so that filters on
+them reach the Parquet scan; the quantity filters in
+``basketcast.operators.transactions`` treat NaN as missing (in Spark
+``NaN > 0`` is true), and jobs that return quantities print NaN as null.
+Dimension attributes turn NaN into null on read.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def _transactions(df: DataFrame, table: str) -> DataFrame:
         F.col(names["product_id"]).cast("bigint").alias("product_id"),
         date.alias("purchase_date"),
         F.col(names["order_id"]).cast("bigint").alias("order_id"),
-        _no_nan(F.col(names["items"]).cast("double")).alias("items"),
+        F.col(names["items"]).cast("double").alias("items"),
     ]
     if table == "purchase_batches":
         cols.append(F.col(names["batch_file"]).cast("string").alias("batch_file"))
@@ -69,7 +70,7 @@ def _transactions(df: DataFrame, table: str) -> DataFrame:
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:
     """Order-line history: customer_id, product_id, purchase_date (zone-less
-    timestamp), order_id, items (NaN as null)."""
+    timestamp), order_id, items."""
     return _transactions(spark.read.parquet(path), "purchases")
 
 

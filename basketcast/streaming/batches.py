@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from basketcast.operators.drift import DRIFT_THRESHOLD
 from basketcast.operators.pair_rate import PAIR_KEYS
+from basketcast.operators.transactions import is_positive
 from basketcast.session import path_exists
 from basketcast.sources.tables import batches_from_frame
 
@@ -98,7 +99,7 @@ def stream_drift_monitor(spark: SparkSession, source: str, history: DataFrame,
     """Running mean of positive quantities as batches arrive, against the
     history baseline; one row per batch with the cumulative figures."""
     stream = read_batch_stream(spark, source, name_glob)
-    positive = F.col("items") > 0
+    positive = is_positive()
     per_batch = stream.groupBy("batch_id").agg(
         F.count_if(positive).alias("lines"),
         F.sum(F.when(positive, F.col("items"))).alias("total"))
@@ -117,7 +118,7 @@ def stream_drift_monitor(spark: SparkSession, source: str, history: DataFrame,
 def running_drift(spark: SparkSession, history: DataFrame, totals_path: str,
                   threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Cumulative lines and mean items after each batch, with drift flags."""
-    base = (history.filter(F.col("items") > 0)
+    base = (history.filter(is_positive())
             .agg(F.count(F.lit(1)).alias("h_lines"), F.sum("items").alias("h_total")))
     totals = (spark.read.parquet(totals_path)
               .select(F.col("batch_id").cast("int"), "lines", "total"))
