@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.dates import iso_monday, iso_week, iso_year, week_start
-from basketcast.operators.common import BROADCAST_ROW_LIMIT
+from basketcast.operators.common import BROADCAST_ROW_LIMIT, bounded_broadcast
 from basketcast.operators.transactions import positive_transactions, valid_transactions
 from basketcast.session import materialize
 
 KEYS = ["customer_id", "product_id", "week_start"]
+# Positive keys broadcast when labelling a grid: about 40 MB of hash table.
+LABEL_BROADCAST_ROWS = 1_000_000
 TRAIN_FRACTION = 0.6
 VALID_FRACTION = 0.8
 
@@ -168,9 +170,17 @@ def cross_grid(customers: DataFrame, products: DataFrame, weeks: DataFrame,
     return customers.crossJoin(F.broadcast(weeks)).crossJoin(products)
 
 
-def label_grid(grid: DataFrame, positives: DataFrame, keys: list[str]) -> DataFrame:
-    """target = 1 where the grid key is among the positive keys, else 0."""
+def label_grid(grid: DataFrame, positives: DataFrame, keys: list[str],
+               broadcast_limit: int = LABEL_BROADCAST_ROWS) -> DataFrame:
+    """target = 1 where the grid key is among the positive keys, else 0.
+
+    When a bounded count shows the positive keys are few enough, they are
+    broadcast so the grid (the big side) is labelled where it was generated,
+    without a shuffle; otherwise both sides shuffle on the full key.
+    """
     pos = positives.select(*keys).withColumn("target", F.lit(1))
+    if broadcast_limit > 0:
+        pos = bounded_broadcast(pos, broadcast_limit)
     return (grid.join(pos, keys, "left")
             .withColumn("target", F.coalesce(F.col("target"), F.lit(0)).cast("int")))
 

@@ -141,7 +141,6 @@ def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = panel.keys.agg(F.date_add(F.max("week_start"), 7).alias("week_start"))
     forecast = (model.positives().crossJoin(F.broadcast(target))
                 .select(*PAIR_KEYS, "week_start", "probability"))
-    forecast = materialize(forecast)
     files.write_pairs_csv(forecast, out_dir or work_dir(spark, "forecast"),
                           latest_batch_number(t.batches))
     return forecast
@@ -263,8 +262,9 @@ def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = positive_transactions(tx).withColumn(
         "known_from", F.coalesce(F.col("batch_id"), F.lit(-(2 ** 31)).cast("int")))
     from basketcast.functions.dates import week_start
-    keys = (lines.select(*PAIR_KEYS, week_start("purchase_date").alias("week_start"), "known_from")
-            .groupBy(*PAIR_KEYS, "week_start").agg(F.min("known_from").alias("known_from")))
+    keys = materialize(
+        lines.select(*PAIR_KEYS, week_start("purchase_date").alias("week_start"), "known_from")
+        .groupBy(*PAIR_KEYS, "week_start").agg(F.min("known_from").alias("known_from")))
     folds = t.batches.select(F.col("batch_id").alias("fold")).distinct()
     fold_keys = (keys.crossJoin(F.broadcast(folds))
                  .filter(F.col("known_from") < F.col("fold")).drop("known_from"))
