@@ -27,10 +27,11 @@ TEXT = OUTLET_TEXT + PRODUCT_TEXT
 SEED = 42
 # Deepest tree Spark ML grows.
 MAX_TREE_DEPTH = 30
-# Training knobs that change speed, not the fitted trees: more nodes split per
-# pass over the data, and each row's node kept in a cached, checkpointed column
-# instead of re-walking the tree from the root on every level.
-TREE_TRAINING = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+# Training knobs that change speed, not the fitted trees: each row's node is
+# kept in a cached, checkpointed column instead of re-walking the tree from the
+# root on every level.  Split statistics stay within Spark's default 256 MB per
+# task, which several tasks of a small executor heap can share.
+TREE_TRAINING = dict(maxMemoryInMB=256, cacheNodeIds=True, checkpointInterval=10)
 
 
 def uniform_baseline(rows: DataFrame, keys: list[str] = KEYS, seed: int = SEED) -> DataFrame:
