@@ -13,6 +13,8 @@ then one filter, ``(hash, key) <= boundary``, so it stays distributed at any n.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +89,5 @@ def sample_fraction_exact(df: DataFrame, fraction: float, keys: list[str], seed:
                           rows: int | None = None) -> DataFrame:
     """floor(fraction * rows) rows, sampled as ``sample_exact``."""
     total = df.count() if rows is None else rows
-    n = int((total * _decimal(fraction)).to_integral_value(rounding="ROUND_FLOOR"))
+    n = int((total * Decimal(str(fraction))).to_integral_value(rounding="ROUND_FLOOR"))
     return sample_exact(df, n, keys, seed)
-
-
-def _decimal(x: float):
-    from decimal import Decimal
-    return Decimal(str(x))

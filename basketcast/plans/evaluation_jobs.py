@@ -35,6 +35,7 @@ READ_PAIR_FILES_SQL = PAIR_LINES_SQL
 
 
 def correct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the predicted pairs that were really bought in that batch."""
     t, predicted = _inputs(spark, data_dir)
     return metrics.correct_pairs(predicted, realised_pairs(t.batches))
 
@@ -44,6 +45,7 @@ select * from ({PAIR_LINES_SQL}) intersect select * from ({REALISED_PAIRS_SQL})"
 
 
 def pair_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the union of predicted and bought pairs that batch scoring is judged over."""
     t, predicted = _inputs(spark, data_dir)
     return metrics.pair_universe(predicted, realised_pairs(t.batches))
 
@@ -53,6 +55,7 @@ select * from ({PAIR_LINES_SQL}) union select * from ({REALISED_PAIRS_SQL})"""
 
 
 def membership_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of each batch's universe flagged as bought (y_true) and predicted (y_pred)."""
     t, predicted = _inputs(spark, data_dir)
     return metrics.membership_flags(predicted, realised_pairs(t.batches))
 
@@ -69,6 +72,8 @@ from p full join r on p.batch_id = r.batch_id and p.customer_id = r.customer_id
 
 
 def batch_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: precision of the predicted pairs and recall over distinct
+    bought (pair, purchase time) triples."""
     t, predicted = _inputs(spark, data_dir)
     return metrics.batch_precision_recall(predicted, realised_purchases(t.batches), _batch_ids(t))
 
@@ -98,6 +103,8 @@ from b left join pc using (batch_id) left join tc using (batch_id) left join hc
 
 
 def batch_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: class-1 F1, accuracy and weighted F1 over the pair universe,
+    which has no true negatives."""
     t, predicted = _inputs(spark, data_dir)
     flags = metrics.membership_flags(predicted, realised_pairs(t.batches))
     return metrics.batch_f1(flags, _batch_ids(t))

@@ -38,16 +38,19 @@ def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlet attributes standardised with the fit mean and population sd."""
     fit, rows = _fit_and_rows(spark, data_dir)
     return tf.scale_standard(fit, rows, NUMERIC, "customer_id")
 
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlet attributes rescaled by the fit minimum and range, unclipped."""
     fit, rows = _fit_and_rows(spark, data_dir)
     return tf.scale_minmax(fit, rows, NUMERIC, "customer_id")
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlet attributes centred on the fit median and scaled by the IQR."""
     fit, rows = _fit_and_rows(spark, data_dir)
     return tf.scale_robust(fit, rows, NUMERIC, "customer_id")
 

@@ -61,15 +61,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/basketcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain file APIs can see local folders."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API so
     that any storage the cluster mounts works."""
