@@ -213,25 +213,25 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
                 .drop("train_end", "valid_end"))
     enriched = enrich_dimensions(labelled, t.outlets, t.products)
     prep = models.feature_prep(scaler="standard")
+    # Only flat rows are cached; each learner caches its own instances and
+    # spills them to disk when they do not fit.
     train_rows = enriched.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [train_rows]
+    valid_rows = enriched.filter(F.col("split") == "valid").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [train_rows, valid_rows]
     try:
         fitted = prep.fit(train_rows)
         counts = models.class_counts(train_rows)
         n = counts.collect()[0]["n"]
         train = fitted.transform(train_rows).select(*KEYS, "target", "features")
-        valid = (fitted.transform(enriched.filter(F.col("split") == "valid"))
-                 .select(*KEYS, "target", "features").persist(StorageLevel.MEMORY_AND_DISK))
-        balanced = models.with_weights(train, counts, "balanced").persist(
-            StorageLevel.MEMORY_AND_DISK)
+        valid = fitted.transform(valid_rows).select(*KEYS, "target", "features")
+        balanced = models.with_weights(train, counts, "balanced")
         ratio_w = models.with_weights(train, counts, "ratio")
-        cached += [valid, balanced]
         parts = [metrics.model_summary(models.uniform_baseline(valid), "uniform_baseline")]
         for name, clf, data in (("logistic_model", models.logistic(float(n)), balanced),
                                 ("boosted_model", models.boosted(), ratio_w),
                                 ("tree_model", models.tree(), balanced)):
             scored = models.score(clf.fit(data), valid)
-            parts.append(metrics.model_summary(scored, name))
+            parts.append(materialize(metrics.model_summary(scored, name)))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
