@@ -81,7 +81,7 @@ class PairRateModel:
                 .drop("_p", "_y"))
 
     def save(self, path: str) -> None:
-        self.pairs.write.mode("overwrite").parquet(path)
+        self.pairs.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PairRateModel":

@@ -27,7 +27,7 @@ def read_pair_files(spark: SparkSession, data_dir: str, reject_dir: str | None =
     the reason, to a quarantine table."""
     t = tables(spark, data_dir)
     pairs, rejected = metrics.parse_pair_lines(t.pair_lines)
-    rejected.write.mode("overwrite").parquet(reject_dir or work_dir(spark, "pair-file-rejects"))
+    rejected.write.parquet(reject_dir or work_dir(spark, "pair-file-rejects"))
     return pairs
 
 

@@ -106,7 +106,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
         train, valid = s.enriched("train"), s.enriched("valid")
         weighted = models.with_weights(train, models.class_counts(train), "balanced")
         fitted = models.fit_pipeline(weighted, models.feature_prep(with_ids=True), models.tree())
-        fitted.write().overwrite().save(path)
+        fitted.write().save(path)
         loaded = PipelineModel.load(path)
         first = (models.score(fitted, valid)
                  .withColumnRenamed("prediction", "prediction_saved").drop("probability"))

@@ -60,7 +60,7 @@ def ingest_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Read the history with its declared schema (failing on a missing
     column), write it as the clean history table and return that table."""
     out = out_dir or work_dir(spark, "history")
-    clean_items(tables(spark, data_dir).purchases).write.mode("overwrite").parquet(out)
+    clean_items(tables(spark, data_dir).purchases).write.parquet(out)
     return spark.read.parquet(out).select(*TX_OUT)
 
 
@@ -70,7 +70,7 @@ def ingest_batches(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     root = out_dir or work_dir(spark, "batches")
     table, log = f"{root}/table", f"{root}/loaded"
     files.ingest_batch_files(spark, clean_items(tables(spark, data_dir).batches), table, log)
-    return (files.read_batch_table(spark, table)
+    return (files.read_batch_table(spark, table, log)
             .select(*TX_OUT, F.col("batch_id").cast("int")))
 
 
@@ -179,31 +179,57 @@ where m.prediction = 1 and b.batch_id = (select max(batch_id) from b)"""
 
 # ---------------------------------------------------------------- refresh cycle
 
+def current_version(spark: SparkSession, state_dir: str) -> str | None:
+    """Newest model version under the state folder; version names sort by time."""
+    root = f"{state_dir}/versions"
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    names = [st.getPath().getName() for st in path.getFileSystem(conf).listStatus(path)
+             if st.isDirectory()]
+    done = [n for n in names if path_exists(spark, f"{root}/{n}/_COMMITTED")]
+    return f"{root}/{max(done)}" if done else None
+
+
+def publish_version(spark: SparkSession, tx: DataFrame, state_dir: str) -> str:
+    """Fit the pair-rate model and its drift baseline into a new version
+    folder, marked complete only after both are written."""
+    version = f"{state_dir}/versions/{_version_name()}"
+    fit_pair_rate(tx).pairs.write.parquet(f"{version}/model")
+    drift_ops.save_baseline(drift_ops.drift_baseline(tx), f"{version}/baseline")
+    spark.createDataFrame([(version,)], "version string").write.parquet(f"{version}/_COMMITTED")
+    return version
+
+
+def _version_name() -> str:
+    from datetime import datetime, timezone
+    import uuid
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def refresh_cycle_run(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """One daily cycle against a state folder holding the current model and
-    its drift baseline: validate inputs, check drift, refit on drift only,
-    then score the latest batch with whichever model is current."""
+    """One daily cycle against a state folder holding model versions: validate
+    inputs, check drift against the current version's baseline, publish a
+    new version only on drift, then score the latest batch with whichever
+    version is current.  Nothing in the state folder is ever replaced."""
     checks = validate_inputs(spark, data_dir)
     if not inputs_ok(checks):
         return spark.createDataFrame(
             [(False, None, None, None, None, False, None, None)], REFRESH_SCHEMA)
     t = tables(spark, data_dir)
-    model_path, baseline_path = f"{state_dir}/model", f"{state_dir}/baseline"
     tx = all_transactions(t)
-    baseline = drift_ops.load_baseline(spark, baseline_path)
+    current = current_version(spark, state_dir)
+    baseline = drift_ops.load_baseline(spark, f"{current}/baseline" if current else None)
     decision = drift_ops.drift_check(tx, baseline).collect()[0]
     drift = bool(decision["drift"])
-    if drift:
-        # Refit on everything known and replace model and baseline together.
-        version = work_dir(spark, "model")
-        fit_pair_rate(tx).pairs.write.parquet(f"{version}/model")
-        drift_ops.drift_baseline(tx).write.parquet(f"{version}/baseline")
-        spark.read.parquet(f"{version}/model").write.mode("overwrite").parquet(model_path)
-        spark.read.parquet(f"{version}/baseline").write.mode("overwrite").parquet(baseline_path)
-    model = PairRateModel.load(spark, model_path)
+    if drift or current is None:
+        current = publish_version(spark, tx, state_dir)
+    model = PairRateModel.load(spark, f"{current}/model")
     n = latest_batch_number(t.batches)
     scored = score_batch(t.batches.filter(F.col("batch_id") == n), model)
-    written = files.write_pairs_csv(scored, f"{state_dir}/predictions", n)
+    written = files.write_pairs_csv(scored, f"{state_dir}/predictions/{_version_name()}", n)
     pairs_written = files.read_pairs_csv(spark, written).count()
     return spark.createDataFrame(
         [(True, decision["old_mean"], decision["new_mean"], decision["delta"], drift, drift, n,
@@ -214,17 +240,12 @@ REFRESH_SCHEMA = ("inputs_ok boolean, old_mean double, new_mean double, delta do
                   "drift boolean, retrained boolean, latest_batch int, pairs_written bigint")
 
 
-def prepare_state(spark: SparkSession, history: DataFrame, state_dir: str) -> None:
-    """Initial state: the pair-rate model and baseline of the history alone."""
-    fit_pair_rate(history).pairs.write.mode("overwrite").parquet(f"{state_dir}/model")
-    drift_ops.drift_baseline(history).write.mode("overwrite").parquet(f"{state_dir}/baseline")
-
-
 def refresh_cycle(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """A daily cycle starting from a model trained on the history alone."""
+    """A daily cycle starting, on a new state folder, from a model trained on
+    the history alone."""
     state = state_dir or work_dir(spark, "refresh")
-    if not path_exists(spark, f"{state}/model"):
-        prepare_state(spark, tables(spark, data_dir).purchases, state)
+    if current_version(spark, state) is None:
+        publish_version(spark, tables(spark, data_dir).purchases, state)
     return refresh_cycle_run(spark, data_dir, state)
 
 

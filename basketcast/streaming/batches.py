@@ -7,8 +7,8 @@ crash, or a rerun on unchanged input all leave the same result.
 
 * ``stream_score_batches`` scores every row of each arriving batch with a
   fixed model and writes the predicted pairs per batch.  Output files are
-  keyed by batch and micro-batch id and overwritten on replay, so a replayed
-  micro-batch never duplicates pairs.
+  appended, never replaced; a replayed micro-batch can only repeat pairs,
+  which the distinct on read removes.
 * ``stream_drift_monitor`` keeps per-batch counts and sums of positive lines
   in the stream's state store, so a restart resumes from the checkpointed
   totals instead of recounting; the running mean per batch is a cumulative
@@ -55,8 +55,8 @@ def stream_score_batches(spark: SparkSession, source: str, predicted: DataFrame,
                          out_dir: str, checkpoint: str, name_glob: str | None = None) -> DataFrame:
     """Score newly arrived batch rows against a fixed set of predicted pairs.
 
-    Writes, per micro-batch, each batch's predicted pairs as a headerless CSV
-    under ``pairs_batch_t<N>.csv/epoch=<id>`` plus a table of (batch_id,
+    Appends, per micro-batch, each batch's predicted pairs to the headerless
+    CSV folder ``pairs_batch_t<N>.csv`` and to a table of (batch_id,
     customer_id, product_id); returns the distinct scored pairs so far.
     """
     model = predicted.select(*PAIR_KEYS).distinct()
@@ -67,13 +67,14 @@ def stream_score_batches(spark: SparkSession, source: str, predicted: DataFrame,
                   .withColumn("epoch", F.lit(epoch)))
         scored = scored.persist()
         try:
-            (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id", "epoch").parquet(f"{out_dir}/scored"))
+            # Append only: a replayed micro-batch may add the same pairs
+            # again, which readers remove with a distinct.
+            scored.write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/scored")
             ids = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
             for n in ids:
                 (scored.filter(F.col("batch_id") == n).select(*PAIR_KEYS)
-                 .write.mode("overwrite").option("header", "false")
-                 .csv(f"{out_dir}/pairs_batch_t{n}.csv/epoch={epoch}"))
+                 .write.mode("append").option("header", "false")
+                 .csv(f"{out_dir}/pairs_batch_t{n}.csv"))
         finally:
             scored.unpersist()
 
@@ -105,8 +106,10 @@ def stream_drift_monitor(spark: SparkSession, source: str, history: DataFrame,
         F.sum(F.when(positive, F.col("items"))).alias("total"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out_dir}/totals"))
+        # Update mode emits the full running totals of every batch that
+        # changed; rows are appended with their micro-batch id and the
+        # newest one per batch wins on read.
+        batch.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(f"{out_dir}/totals")
 
     query = (per_batch.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint)
@@ -120,7 +123,9 @@ def running_drift(spark: SparkSession, history: DataFrame, totals_path: str,
     """Cumulative lines and mean items after each batch, with drift flags."""
     base = (history.filter(is_positive())
             .agg(F.count(F.lit(1)).alias("h_lines"), F.sum("items").alias("h_total")))
+    latest = Window.partitionBy("batch_id").orderBy(F.col("epoch").desc())
     totals = (spark.read.parquet(totals_path)
+              .withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
               .select(F.col("batch_id").cast("int"), "lines", "total"))
     upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (totals.withColumn("c_lines", F.sum("lines").over(upto))

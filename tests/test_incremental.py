@@ -25,13 +25,24 @@ def test_ingest_reruns_keep_one_copy(spark, scratch):
     table, log = f"{scratch}/table", f"{scratch}/loaded"
     files.ingest_batch_files(spark, b1, table, log)
     files.ingest_batch_files(spark, b1, table, log)
-    assert spark.read.parquet(table).count() == 3
+    assert files.read_batch_table(spark, table, log).count() == 3
     added = files.ingest_batch_files(spark, b1.unionByName(b2), table, log)
     assert [r["batch_file"] for r in added.collect()] == ["batch_t2.parquet"]
-    assert spark.read.parquet(table).count() == 4
+    assert files.read_batch_table(spark, table, log).count() == 4
     assert spark.read.parquet(log).count() == 2
 
 
+def test_ingest_ignores_rows_of_an_unlogged_load(spark, scratch):
+    table, log = f"{scratch}/table", f"{scratch}/loaded"
+    b1 = batches_from_frame(batch_rows(spark, 1, [(1, 10, 1.0), (2, 20, 3.0)]))
+    # Rows written by a run that stopped before recording its load.
+    b1.write.partitionBy("batch_file").parquet(f"{table}/load=Lstopped")
+    files.ingest_batch_files(spark, b1, table, log)
+    assert files.read_batch_table(spark, table, log).count() == 2
+    files.ingest_batch_files(spark, b1, table, log)
+    assert files.read_batch_table(spark, table, log).count() == 2
+
+
 def test_ingest_history_fails_on_missing_column(spark, scratch):
     from basketcast.sources.tables import MissingColumnsError, purchases_from_frame
     df = spark.createDataFrame([(1, 2)], "customer_id long, product_id long")
