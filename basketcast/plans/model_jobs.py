@@ -2,7 +2,8 @@
 
 Training rows are the panel's train split with outlet and product attributes
 attached; validation rows are its valid split.  Both are persisted once per
-job and released at the end of it.  Results are one row per validation row,
+job, on disk so the learners keep the executor heap, and released at the end
+of it.  Results are one row per validation row,
 or small reports.
 """
 
@@ -38,7 +39,7 @@ class PanelSplits:
     def enriched(self, split: str) -> DataFrame:
         part = self.rows.filter(F.col("split") == split).drop("split")
         out = enrich_dimensions(part, self.tables.outlets, self.tables.products)
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        out = out.persist(StorageLevel.DISK_ONLY)
         self._cached.append(out)
         return out
 
@@ -213,10 +214,10 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
                 .drop("train_end", "valid_end"))
     enriched = enrich_dimensions(labelled, t.outlets, t.products)
     prep = models.feature_prep(scaler="standard")
-    # Only flat rows are cached; each learner caches its own instances and
-    # spills them to disk when they do not fit.
-    train_rows = enriched.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    valid_rows = enriched.filter(F.col("split") == "valid").persist(StorageLevel.MEMORY_AND_DISK)
+    # Only flat rows are cached, on disk; each learner caches its own
+    # instances and spills them when they do not fit.
+    train_rows = enriched.filter(F.col("split") == "train").persist(StorageLevel.DISK_ONLY)
+    valid_rows = enriched.filter(F.col("split") == "valid").persist(StorageLevel.DISK_ONLY)
     cached = [train_rows, valid_rows]
     try:
         fitted = prep.fit(train_rows)
