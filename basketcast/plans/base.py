@@ -1,4 +1,4 @@
-"""Shared pieces of the jobs and their reference SQL."""
+"""Shared pieces of the jobs and of the SQL that states their results."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def dense_panel_of(t: Tables) -> DensePanel:
     return DensePanel.from_transactions(all_transactions(t))
 
 
-# SQL fragments (DuckDB) used to build the reference queries below.
+# SQL fragments (DuckDB) used to build the result-stating queries below.
 HISTORY_SQL = """
 select customer_id, product_id, purchase_date::timestamp as purchase_date, order_id,
        case when isnan(items) then null else items end as items,
