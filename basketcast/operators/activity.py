@@ -102,3 +102,18 @@ def drift_profile(history: DataFrame, batches: DataFrame) -> DataFrame:
     return (prof.crossJoin(F.broadcast(base))
             .withColumn("mean_delta", F.col("mean_items") - F.col("_base"))
             .drop("_base"))
+
+
+def churn_flags(keys: DataFrame, quiet_weeks: int = 4) -> DataFrame:
+    """Per buying customer: the last week with a purchase, whole weeks since
+    then (against the latest week in the data), the size of that last basket,
+    and whether the customer has been quiet for more than ``quiet_weeks``."""
+    latest = keys.agg(F.max("week_start").alias("_latest"))
+    last = keys.groupBy("customer_id").agg(F.max("week_start").alias("last_week"))
+    basket = (keys.join(last, (keys["customer_id"] == last["customer_id"])
+                        & (keys["week_start"] == last["last_week"]), "left_semi")
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("last_basket_products")))
+    weeks = (F.datediff("_latest", "last_week") / 7).cast("int")
+    return (last.join(basket, "customer_id").crossJoin(F.broadcast(latest))
+            .select("customer_id", "last_week", weeks.alias("weeks_since"),
+                    "last_basket_products", (weeks > quiet_weeks).alias("churned")))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.operators import activity
-from basketcast.plans.base import ALL_LINES_SQL, BATCHES_SQL, HISTORY_SQL, all_transactions, tables
+from basketcast.operators.panel import DensePanel
+from basketcast.plans.base import (
+    ALL_LINES_SQL, BATCHES_SQL, HISTORY_SQL, POS_KEYS_SQL, all_transactions, tables,
+)
 
 
 def repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +92,22 @@ p as (select batch_id, count(*) as lines,
              avg(case when items is null then 1.0 else 0.0 end) as missing_share
       from r group by batch_id)
 select p.*, p.mean_items - (select mean_items from p where batch_id = 0) as mean_delta from p"""
+
+
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers quiet for more than four weeks before the latest data, with
+    their last week and last basket size, for the sales team."""
+    return activity.churn_flags(DensePanel.from_transactions(
+        all_transactions(tables(spark, data_dir))).keys)
+
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""
+with k as ({POS_KEYS_SQL}),
+l as (select customer_id, max(week_start) as last_week from k group by customer_id),
+b as (select k.customer_id, count(*) as n from k join l
+      on k.customer_id = l.customer_id and k.week_start = l.last_week group by k.customer_id)
+select l.customer_id, l.last_week,
+       ((select max(week_start) from k) - l.last_week) // 7 as weeks_since,
+       b.n as last_basket_products,
+       ((select max(week_start) from k) - l.last_week) // 7 > 4 as churned
+from l join b using (customer_id)"""
