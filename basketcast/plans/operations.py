@@ -329,3 +329,34 @@ def fold_pair_rate(fold_keys: DataFrame, train_fraction: float = 0.6) -> DataFra
     lhs = F.col("pos").cast(dec) * F.col("N").cast(dec)
     rhs = (F.col("T") - F.col("pos")).cast(dec) * F.col("P").cast(dec)
     return scored.filter(lhs > rhs).select("fold", *PAIR_KEYS)
+
+
+ROLLING_FORECAST_BACKTEST_SQL = f"""
+with pos as (select customer_id, product_id, date_trunc('week', purchase_date)::date as w,
+                    coalesce(batch_id, -2147483648) as kf
+             from (({HISTORY_SQL}) union all ({BATCHES_SQL})) where items > 0),
+keys as (select customer_id, product_id, w, min(kf) as kf from pos group by all),
+folds as (select distinct batch_id as fold from ({BATCHES_SQL})),
+fk as (select f.fold, k.customer_id, k.product_id, k.w from keys k, folds f where k.kf < f.fold),
+tot as (select fold, count(distinct customer_id) as c, count(distinct product_id) as q,
+               min(w) + cast(floor((max(w) - min(w)) * 0.6) as integer) as te
+        from fk group by fold),
+tr as (select fk.* from fk join tot using (fold) where w <= te),
+tw as (select fold, count(distinct w) as t, count(*) as p from tr group by fold),
+pp as (select fold, customer_id, product_id, count(*) as pos from tr group by all),
+pred as (select pp.fold, customer_id, product_id from pp join tw using (fold) join tot using (fold)
+         where pos::hugeint * (c * q * t - p) > (t - pos)::hugeint * p),
+rl as (select distinct batch_id as fold, customer_id, product_id from ({BATCHES_SQL})
+       where items > 0),
+h as (select * from pred intersect select * from rl),
+pc as (select fold, count(*) as n from pred group by fold),
+rc as (select fold, count(*) as n from rl group by fold),
+hc as (select fold, count(*) as n from h group by fold),
+z as (select f.fold, coalesce(pc.n, 0) as predicted, coalesce(rc.n, 0) as realised,
+             coalesce(hc.n, 0) as hits
+      from folds f left join pc using (fold) left join rc using (fold) left join hc using (fold))
+select fold as batch_id, predicted, realised, hits,
+       case when predicted = 0 then 0 else hits / predicted end as precision,
+       case when realised = 0 then 0 else hits / realised end as recall,
+       case when predicted + realised = 0 then 0 else 2 * hits / (predicted + realised) end as f1
+from z"""
