@@ -20,14 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators.panel import TRAIN_FRACTION, DensePanel
+from basketcast.session import materialize
 
 PAIR_KEYS = ["customer_id", "product_id"]
 
 
 def fit_pair_rate(tx: DataFrame, train_fraction: float = TRAIN_FRACTION) -> "PairRateModel":
-    """Fit on all lines of ``tx`` (positive lines are selected here)."""
+    """Fit on all lines of ``tx`` (positive lines are selected here).  The
+    fitted pair table is checkpointed: it is read by several joins, and a
+    model with only one class in training fails here, at fit time."""
     panel = DensePanel.from_transactions(tx, train_fraction=train_fraction)
-    return PairRateModel(fit_pair_rate_on_keys(panel))
+    return fit_pair_rate_panel(panel)
+
+
+def fit_pair_rate_panel(panel: DensePanel) -> "PairRateModel":
+    return PairRateModel(materialize(fit_pair_rate_on_keys(panel)))
 
 
 def fit_pair_rate_on_keys(panel: DensePanel) -> DataFrame:

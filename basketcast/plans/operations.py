@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketcast.operators import drift as drift_ops
 from basketcast.operators.common import ratio
 from basketcast.operators.pair_rate import (
-    PAIR_KEYS, PairRateModel, fit_pair_rate, fit_pair_rate_on_keys,
+    PAIR_KEYS, PairRateModel, fit_pair_rate, fit_pair_rate_panel,
 )
 from basketcast.operators.panel import DensePanel
 from basketcast.operators.transactions import (
@@ -137,7 +137,7 @@ def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = tables(spark, data_dir)
     tx = all_transactions(t)
     panel = DensePanel.from_transactions(tx)
-    model = PairRateModel(fit_pair_rate_on_keys(panel))
+    model = fit_pair_rate_panel(panel)
     target = panel.keys.agg(F.date_add(F.max("week_start"), 7).alias("week_start"))
     forecast = (model.positives().crossJoin(F.broadcast(target))
                 .select(*PAIR_KEYS, "week_start", "probability"))
