@@ -240,3 +240,23 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         for df in cached:
             df.unpersist()
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop in validation weighted F1 of the deployed tree pipeline when each
+    input column (outlet and product attributes, the week, the ids) is
+    permuted among validation rows, seeded."""
+    from basketcast.operators import importance
+    from basketcast.sources.tables import (
+        OUTLET_NUMERIC, OUTLET_TEXT, PRODUCT_NUMERIC, PRODUCT_TEXT,
+    )
+    columns = (["customer_id", "product_id", "week_start"] + OUTLET_NUMERIC + OUTLET_TEXT
+               + PRODUCT_NUMERIC + PRODUCT_TEXT)
+    with panel_splits(spark, data_dir) as s:
+        train, valid = s.enriched("train"), s.enriched("valid")
+        weighted = models.with_weights(train, models.class_counts(train), "balanced")
+        fitted = models.fit_pipeline(weighted, models.feature_prep(with_ids=True), models.tree())
+        keyed = valid.withColumn("_k1", F.col("customer_id")).withColumn(
+            "_k2", F.col("product_id")).withColumn("_k3", F.col("week_start"))
+        rows = importance.permutation_importance(fitted, keyed, columns, ["_k1", "_k2", "_k3"])
+    return spark.createDataFrame(rows, "feature string, weighted_f1 double, importance double")

@@ -101,3 +101,18 @@ def test_class_weights_balanced(spark):
     r = {r["target"]: r["weight"] for r in
          models.with_weights(df, models.class_counts(df), "ratio").distinct().collect()}
     assert r == {0: 1.0, 1: 3.0}
+
+
+def test_permute_column_is_a_permutation(spark):
+    from basketcast.operators.importance import permute_column
+    rows = spark.range(500).select(F.col("id").alias("k"), (F.col("id") * 7 % 13).alias("v"),
+                                   (F.col("id") % 3).alias("w"))
+    out = permute_column(rows, "v", ["k"], seed=5, buckets=4)
+    got = out.orderBy("k").collect()
+    assert [r["k"] for r in got] == list(range(500))
+    assert [r["w"] for r in got] == [k % 3 for k in range(500)]
+    assert sorted(r["v"] for r in got) == sorted(k * 7 % 13 for k in range(500))
+    moved = sum(1 for r in got if r["v"] != r["k"] * 7 % 13)
+    assert moved > 300
+    again = permute_column(rows.repartition(7), "v", ["k"], seed=5, buckets=4).orderBy("k")
+    assert [r["v"] for r in again.collect()] == [r["v"] for r in got]
