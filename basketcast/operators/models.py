@@ -57,7 +57,8 @@ def with_weights(train: DataFrame, counts: DataFrame, mode: str = "balanced",
     if mode == "ratio":
         w = F.when(y == 1, F.col("n0") / F.col("n1")).otherwise(F.lit(1.0))
     else:
-        w = F.when(y == 1, F.col("n") / (2.0 * F.col("n1"))).otherwise(F.col("n") / (2.0 * F.col("n0")))
+        w = (F.when(y == 1, F.col("n") / (2.0 * F.col("n1")))
+             .otherwise(F.col("n") / (2.0 * F.col("n0"))))
     return (train.crossJoin(F.broadcast(counts))
             .withColumn("weight", w.cast("double")).drop("n", "n0", "n1"))
 

@@ -77,17 +77,17 @@ def entity_coverage(history: DataFrame, outlets: DataFrame, products: DataFrame)
     buying ids missing from the dimensions."""
     buying = positive_transactions(history)
 
-    def side(ids: DataFrame, dim: DataFrame, key: str, prefix: str) -> DataFrame:
+    def side(ids: DataFrame, dim: DataFrame, key: str, prefix: str, active: str) -> DataFrame:
         dim_ids = dim.select(key).distinct()
         seen = ids.select(key).distinct()
         flagged = seen.join(dim_ids.withColumn("_known", F.lit(True)), key, "left")
         return (dim_ids.agg(F.count(F.lit(1)).alias(f"{prefix}_total"))
                 .crossJoin(flagged.agg(
-                    F.count(F.lit(1)).alias(f"{prefix}_{'buying' if prefix == 'customers' else 'sold'}"),
+                    F.count(F.lit(1)).alias(f"{prefix}_{active}"),
                     F.count_if(F.col("_known").isNull()).alias(f"{prefix}_unknown"))))
 
-    c = side(buying, outlets, "customer_id", "customers")
-    p = side(buying, products, "product_id", "products")
+    c = side(buying, outlets, "customer_id", "customers", "buying")
+    p = side(buying, products, "product_id", "products", "sold")
     return c.crossJoin(p).select("customers_total", "customers_buying", "customers_unknown",
                                  "products_total", "products_sold", "products_unknown")
 
@@ -115,7 +115,8 @@ def product_active_weeks(history: DataFrame) -> DataFrame:
         F.count_distinct("iso_week").alias("week_numbers"),
         F.count(F.lit(1)).alias("active_weeks"))
     return out.select("product_id", "years", "week_numbers",
-                      (F.col("years") + F.lit(0.01) * F.col("week_numbers")).alias("notebook_weeks"),
+                      (F.col("years") + F.lit(0.01) * F.col("week_numbers"))
+                      .alias("notebook_weeks"),
                       "active_weeks")
 
 
@@ -169,7 +170,8 @@ def approx_quantiles(values: DataFrame, col: str, qs=(0.25, 0.5, 0.75),
     """Greenwald-Khanna quartile estimates (rank error about n / accuracy) and
     the IQR between the 0.75 and 0.25 estimates."""
     est = values.agg(F.percentile_approx(col, list(qs), accuracy).alias("v"))
-    rows = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("value"))
+    levels = F.array(*[F.lit(float(q)) for q in qs])
+    rows = F.arrays_zip(levels.alias("q"), F.col("v").alias("value"))
     lo, hi = qs.index(0.25), qs.index(0.75)
     return (est.select(F.inline(rows), (F.get("v", hi) - F.get("v", lo)).alias("iqr"))
             .select(F.col("q").cast("double"), F.col("value").cast("double"),
@@ -190,7 +192,10 @@ def histogram(values: DataFrame, col: str, bins: int = 20, by: str | None = None
     x = F.col(col).cast("double")
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((x - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
-    joined = counts.join(F.broadcast(bounds), keys) if keys else counts.crossJoin(F.broadcast(bounds))
+    if keys:
+        joined = counts.join(F.broadcast(bounds), keys)
+    else:
+        joined = counts.crossJoin(F.broadcast(bounds))
     per_bin = joined.withColumn("bin", b).groupBy(*keys, "bin").agg(F.sum("_n").alias("n"))
     grid = bounds.crossJoin(F.broadcast(values.sparkSession.range(1, bins + 1)
                                         .select(F.col("id").cast("int").alias("bin"))))

@@ -81,7 +81,8 @@ def sample_exact(df: DataFrame, n: int, keys: list[str], seed: int = 42) -> Data
         return df.limit(0)
     tup = F.struct(sample_hash(keys, seed).alias("_h"), *[F.col(k) for k in keys])
     lit = F.struct(F.lit(boundary[0]).cast("bigint").alias("_h"),
-                   *[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, boundary[1:])])
+                   *[F.lit(v).cast(df.schema[k].dataType).alias(k)
+                     for k, v in zip(keys, boundary[1:])])
     return df.filter(tup <= lit)
 
 
