@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,10 @@ def labelled_sample(rows: DataFrame, key: str, max_rows: int, per: str | None =
         return rows.orderBy(*order).limit(max_rows)
     place = F.row_number().over(Window.partitionBy(per).orderBy(*order))
     return rows.select("*", place.alias("_place")).where(F.col("_place") <= max_rows).drop("_place")
+
+
+def count_words(text: Column) -> Column:
+    """Words of a text, taken as its blanks, tabs and line ends plus one; 0 for
+    null and blank texts."""
+    gaps = F.length(text) - F.length(F.translate(text, " \t\r\n", ""))
+    return F.when(F.length(F.trim(text)) > 0, gaps + 1).otherwise(0).cast("bigint")
