@@ -3,10 +3,15 @@ operator to all of it and returns the result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import fingerprints, html_text, language, quality, url_filter, vector_search
+from basketcast.llm import (
+    fingerprints, html_text, language, line_dedup, mixing, near_dedup, pieces, quality, url_filter,
+    vector_search,
+)
 from basketcast.llm.inputs import read_columns, read_documents
 
 URL_RULES = {
@@ -15,6 +20,11 @@ URL_RULES = {
 }
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _fold(key: str, folds: int):
     """A stable fold number of a row, from its id alone."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
@@ -65,3 +75,30 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x * 256))
     vectors = rows.where(~odd).select("vec_id", whole.alias("v"))
     return vector_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def delete_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without line runs that an earlier document has."""
+    return line_dedup.delete_repeated_lines(read_documents(spark, folder))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, with proof that they decode to it."""
+    path = piece_model_path()
+    encoded = pieces.encode_texts(read_documents(spark, folder), path)
+    return pieces.decode_ids(encoded, path).select(
+        "doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
+        F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
+def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-duplicates of every document, by two-word shingles."""
+    return near_dedup.group_near_duplicates(read_documents(spark, folder), size=2)
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn for a mix with tempered source, language and topic
+    shares."""
+    docs = read_columns(spark, folder, "documents", doc_id="bigint", text="string", lang="string",
+                        source="string", n_chars="bigint")
+    return mixing.sample_mix(docs)
