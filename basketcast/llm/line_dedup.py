@@ -36,20 +36,23 @@ def _read_lines(rows: DataFrame, min_words: int) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc, version, text in zip(batch["doc"], batch["version"], batch["text"], strict=True):
+            ids: list[bytes] = []
+            sizes, parts = [], [np.zeros((3, 0), dtype=np.int64)]
+            for text in batch["text"]:
                 lines = text.split("\n")
-                sums = np.cumsum([0, *(len(x.split()) for x in lines)])
+                ids += [blake2b(x.encode("utf-8", "replace"), digest_size=16).digest() for x in lines]
+                sums = np.cumsum([0, *[len(x.split()) for x in lines]])
                 at = np.arange(len(lines))
-                end = np.searchsorted(sums, sums[:-1] + min_words)
-                start = np.searchsorted(sums, sums[1:] - min_words, side="right") - 1
-                parts.append(pd.DataFrame({
-                    "doc": doc, "version": version, "line": at,
-                    "id": [blake2b(x.encode("utf-8", "replace"), digest_size=16).digest() for x in lines],
-                    "forward": np.where(end <= len(lines), end - at, 0),
-                    "backward": np.where(start >= 0, at + 1 - start, 0)}))
-            if parts:
-                yield pd.concat(parts)
+                end = sums.searchsorted(sums[:-1] + min_words)
+                start = sums.searchsorted(sums[1:] - min_words, side="right") - 1
+                sizes.append(len(lines))
+                parts.append(np.stack([at, np.where(end <= len(lines), end - at, 0),
+                                       np.where(start >= 0, at + 1 - start, 0)]))
+            line, forward, backward = np.concatenate(parts, axis=1)
+            yield pd.DataFrame({
+                "doc": np.repeat(batch["doc"].to_numpy(), sizes),
+                "version": np.repeat(batch["version"].to_numpy(), sizes),
+                "line": line, "id": ids, "forward": forward, "backward": backward})
 
     return rows.select("doc", "version", "text").mapInPandas(read, _LINES)
 
