@@ -43,7 +43,7 @@ INSIDE_PARAGRAPH = frozenset("select button label".split())
 
 # What a container's tag, or a word of its class, id or role, says about the
 # text in it: log-odds that it belongs to the article.
-TAG_EVIDENCE = {"article": 4.0, "main": 3.0, "nav": -9.0, "aside": -9.0, "footer": -9.0,
+TAG_EVIDENCE = {"article": 4.0, "main": 3.0, "p": 2.5, "nav": -9.0, "aside": -9.0, "footer": -9.0,
                 "header": -3.0, "form": -9.0, "fieldset": -9.0, "select": -9.0, "button": -9.0,
                 "label": -9.0, "menu": -9.0, "dialog": -9.0, "head": -9.0}
 NAME_EVIDENCE = {

@@ -34,7 +34,13 @@ def labelled_sample(rows: DataFrame, key: str, max_rows: int, per: str | None =
 
 
 def count_words(text: Column) -> Column:
-    """Words of a text, taken as its blanks, tabs and line ends plus one; 0 for
-    null and blank texts."""
-    gaps = F.length(text) - F.length(F.translate(text, " \t\r\n", ""))
-    return F.when(F.length(F.trim(text)) > 0, gaps + 1).otherwise(0).cast("bigint")
+    """Words of a text, taken as its blanks and line ends plus one; 0 for null
+    and blank texts."""
+    closed = F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+    gaps = F.length(text) - F.length(closed)
+    return F.when(has_words(text), gaps + 1).otherwise(0).cast("bigint")
+
+
+def has_words(text: Column) -> Column:
+    """Whether a text has anything but white space; false for null."""
+    return F.coalesce(text.rlike(r"\S"), F.lit(False))

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.llm.inputs import count_words
+from basketcast.llm.inputs import count_words, has_words
+from basketcast.session import materialize
 
 MARGINS = ("source", "lang", "topic")
 BROADCAST_CELLS = 100_000
@@ -74,13 +75,13 @@ def sample_mix(docs: DataFrame, kept_share: float = 0.8, power: float = 0.7,
     no tokens to contribute and are left out."""
     margins = {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")),
                "topic": topic_of(F.col("text"))}
-    rows = docs.select(F.struct("*").alias("row"), count_words(F.col("text")).alias("tokens"),
-                       *[value.alias(name) for name, value in margins.items()])
-    counted = rows.where(F.col("tokens") > 0)
-    cells = counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).cache()
+    rows = docs.where(has_words(F.col("text"))).select(
+        F.struct("*").alias("row"), *[value.alias(name) for name, value in margins.items()])
+    cells = rows.groupBy(*MARGINS).agg(F.sum(count_words(F.col("row.text"))).alias("tokens"))
+    cells = materialize(cells)
     fitted = rake(cells, {m: tempered_targets(cells, m, power) for m in MARGINS}, kept_share)
     chances = fitted.select(*MARGINS, "probability")
     if cells.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
     draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1 << 53)) / (1 << 53)
-    return counted.join(chances, list(MARGINS)).where(draw < F.col("probability")).select("row.*")
+    return rows.join(chances, list(MARGINS)).where(draw < F.col("probability")).select("row.*")

@@ -14,7 +14,8 @@ are kept in a table of bounded size, as words repeat often.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,11 +25,28 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 OUTSIDE = -1
 WORD_TABLE = 600_000
+LONGEST_KEPT = 64
 PAIR_TABLE = 1_000_000
 # A word with the blanks before it: only there can paths fail to meet.
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class _Words(dict):
+    """Ids by word.  Missing words are encoded when they are looked up."""
+
+    def __init__(self, model: PieceModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, unit: str) -> tuple[int, ...]:
+        ids = tuple(i for group in self.model.stream(unit) for i in group)
+        if len(self) >= WORD_TABLE:
+            self.clear()
+        if len(unit) <= LONGEST_KEPT:
+            self[unit] = ids
+        return ids
+
+
 class PieceModel:
     """The vocabulary of a SentencePiece model with merge scores."""
 
@@ -41,14 +59,22 @@ class PieceModel:
         ids = {self.pieces[i]: i for i in plain}
         self.scores = {self.pieces[i]: model.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(len(self.pieces)) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.silent = {i for i in range(len(self.pieces)) if model.is_control(i)}
+        # What each id adds to a text, as UTF-8.
+        self.raw = [p.encode() for p in self.pieces]
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
+        for i in range(len(self.pieces)):
+            if model.is_control(i):
+                self.raw[i] = b""
         self.longest = max(map(len, ids))
         # Every start of a piece; those that are no piece themselves map to OUTSIDE.
         self.starting = {p[:n]: OUTSIDE for p in ids for n in range(1, len(p))} | ids
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = _Words(self)
         self.apart: dict[int, bool] = {}
 
+    def __reduce__(self):
+        return _restored, ({k: v for k, v in vars(self).items() if k != "words"},)
+
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours merge first, the
         leftmost of equal ones."""
@@ -124,27 +150,25 @@ class PieceModel:
         """Ids of a whole text; none for an empty text, null for null."""
         if not text:
             return None if text is None else []
-        out: list[int] = []
-        for unit in _UNIT.findall(SPACE + text.replace(" ", SPACE)):
-            ids = self.words.get(unit)
-            if ids is None:
-                ids = [i for group in self.stream(unit) for i in group]
-                if len(self.words) >= WORD_TABLE:
-                    self.words.clear()
-                if len(unit) <= 64:
-                    self.words[unit] = tuple(ids)
-            out += ids
-        return out
-
-    def decode(self, ids: list[int] | None) -> str | None:
+        units = _UNIT.findall(SPACE + text.replace(" ", SPACE))
+        return list(chain.from_iterable(map(self.words.__getitem__, units)))
+
+    def decode(self, ids: Iterable[int] | None) -> str | None:
         """The text of ``ids``; control ids are silent."""
         if ids is None:
             return None
-        data = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode()
-                        for i in ids if i not in self.silent)
+        data = b"".join(map(self.raw.__getitem__, ids))
         return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+def _restored(state: dict) -> PieceModel:
+    """A model sent to a task; each process fills its own table of words."""
+    model = PieceModel.__new__(PieceModel)
+    vars(model).update(state)
+    model.words = _Words(model)
+    return model
+
+
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of each whole text (null for null).
 
