@@ -34,7 +34,10 @@ def fit_pair_rate(tx: DataFrame, train_fraction: float = TRAIN_FRACTION) -> "Pai
 
 
 def fit_pair_rate_panel(panel: DensePanel) -> "PairRateModel":
-    return PairRateModel(materialize(fit_pair_rate_on_keys(panel)))
+    pairs = materialize(fit_pair_rate_on_keys(panel))
+    if pairs.isEmpty():
+        raise ValueError("pair-rate model needs both classes in training")
+    return PairRateModel(pairs)
 
 
 def fit_pair_rate_on_keys(panel: DensePanel) -> DataFrame:

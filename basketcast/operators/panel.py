@@ -136,13 +136,27 @@ class DensePanel:
                                                  F.col("valid_end")))
                 .drop("train_end", "valid_end"))
 
-    def grid(self, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """All (customer, product, week) of the panel, without labels."""
+    def grid(self, limit: int = BROADCAST_ROW_LIMIT, split: str | None = None) -> DataFrame:
+        """All (customer, product, week) of the panel, or of the weeks of one
+        split, without labels."""
         customers = self.keys.select("customer_id").distinct()
         products = self.keys.select("product_id").distinct()
         weeks = self.keys.select("week_start").distinct()
+        if split is not None:
+            weeks = self.week_counts().filter(F.col("split") == split).select("week_start")
         return cross_grid(customers, products, weeks, limit)
 
+    def split_rows(self, split: str, max_rows: int | None = None) -> DataFrame:
+        """The labelled panel rows of one split.  ``max_rows`` keeps about as many,
+        chosen by a hash of the keys before they are labelled."""
+        grid = self.grid(split=split)
+        if max_rows is not None:
+            size = self.split_counts().filter(F.col("split") == split).agg(F.sum("rows")).first()[0]
+            if size and size > max_rows:
+                share = F.pmod(F.xxhash64(*KEYS), F.lit(1 << 30)) / (1 << 30)
+                grid = grid.filter(share < float(max_rows / size))
+        return label_grid(grid, self.keys, KEYS)
+
     def rows(self, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """The labelled panel: grid rows left-joined to the positive keys."""
         return label_grid(self.grid(limit), self.keys, KEYS)

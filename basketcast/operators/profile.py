@@ -83,7 +83,7 @@ def entity_coverage(history: DataFrame, outlets: DataFrame, products: DataFrame)
         flagged = seen.join(dim_ids.withColumn("_known", F.lit(True)), key, "left")
         return (dim_ids.agg(F.count(F.lit(1)).alias(f"{prefix}_total"))
                 .crossJoin(flagged.agg(
-                    F.count(F.lit(1)).alias(f"{prefix}_{active}"),
+                    F.count("_known").alias(f"{prefix}_{active}"),
                     F.count_if(F.col("_known").isNull()).alias(f"{prefix}_unknown"))))
 
     c = side(buying, outlets, "customer_id", "customers", "buying")

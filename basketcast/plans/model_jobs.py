@@ -23,6 +23,9 @@ from basketcast.operators.transactions import enrich_dimensions
 from basketcast.plans.base import DENSE_GRID_SQL, PAIR_RATE_SQL, TOTALS_SQL, dense_panel_of, tables
 from basketcast.session import materialize, work_dir
 
+# Labelled rows that the learners are fitted on; validation always covers all.
+MAX_TRAINING_ROWS = 200_000
+
 OUT = [*KEYS, "target", "prediction", "probability"]
 
 
@@ -32,12 +35,12 @@ class PanelSplits:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.tables = tables(spark, data_dir)
         self.panel: DensePanel = dense_panel_of(self.tables)
-        rows = self.panel.rows_with_split()
-        self.rows = rows
         self._cached: list[DataFrame] = []
 
     def enriched(self, split: str) -> DataFrame:
-        part = self.rows.filter(F.col("split") == split).drop("split")
+        """All rows of a split; of the training split at most about
+        ``MAX_TRAINING_ROWS``, as a learner's input must stay bounded."""
+        part = self.panel.split_rows(split, MAX_TRAINING_ROWS if split == "train" else None)
         out = enrich_dimensions(part, self.tables.outlets, self.tables.products)
         out = out.persist(StorageLevel.DISK_ONLY)
         self._cached.append(out)
@@ -216,7 +219,11 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = models.feature_prep(scaler="standard")
     # Only flat rows are cached, on disk; each learner caches its own
     # instances and spills them when they do not fit.
-    train_rows = enriched.filter(F.col("split") == "train").persist(StorageLevel.DISK_ONLY)
+    in_train = F.col("split") == "train"
+    size = labelled.filter(in_train).count()
+    share = F.pmod(F.xxhash64(*KEYS), F.lit(1 << 30)) / (1 << 30)
+    chosen = in_train & (share < min(1.0, MAX_TRAINING_ROWS / max(size, 1)))
+    train_rows = enriched.filter(chosen).persist(StorageLevel.DISK_ONLY)
     valid_rows = enriched.filter(F.col("split") == "valid").persist(StorageLevel.DISK_ONLY)
     cached = [train_rows, valid_rows]
     try:

@@ -69,8 +69,9 @@ def ingest_batches(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     files already recorded in the load log."""
     root = out_dir or work_dir(spark, "batches")
     table, log = f"{root}/table", f"{root}/loaded"
-    files.ingest_batch_files(spark, clean_items(tables(spark, data_dir).batches), table, log)
-    return (files.read_batch_table(spark, table, log)
+    batches = clean_items(tables(spark, data_dir).batches)
+    files.ingest_batch_files(spark, batches, table, log)
+    return (files.read_batch_table(spark, table, log, batches.schema)
             .select(*TX_OUT, F.col("batch_id").cast("int")))
 
 
@@ -99,11 +100,14 @@ select 'items' as column_name, avg(items) as mean from ({HISTORY_SQL}) where ite
 
 
 def drift_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare history plus batches with the stored training baseline."""
+    """Compare history plus batches with the training baseline stored in
+    ``out_dir``; a folder without one means drift.  Without a folder, the
+    history's own baseline is stored first."""
     t = tables(spark, data_dir)
-    path = out_dir or work_dir(spark, "drift-baseline")
-    drift_ops.save_baseline(drift_ops.drift_baseline(t.purchases), path)
-    return drift_ops.drift_check(all_transactions(t), drift_ops.load_baseline(spark, path))
+    if out_dir is None:
+        out_dir = work_dir(spark, "drift-baseline")
+        drift_ops.save_baseline(drift_ops.drift_baseline(t.purchases), out_dir)
+    return drift_ops.drift_check(all_transactions(t), drift_ops.load_baseline(spark, out_dir))
 
 
 DRIFT_CHECK_SQL = f"""
@@ -131,6 +135,11 @@ def latest_batch_number(batches: DataFrame) -> int:
     return int(row["n"]) if row["n"] is not None else 0
 
 
+def run_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A folder for this run alone, so that a rerun never meets older files."""
+    return f"{out_dir}/{_version_name()}" if out_dir else work_dir(spark, name)
+
+
 def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pairs the model expects to buy in the week after the latest data,
     written as the headerless CSV of the latest batch number."""
@@ -141,7 +150,7 @@ def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = panel.keys.agg(F.date_add(F.max("week_start"), 7).alias("week_start"))
     forecast = (model.positives().crossJoin(F.broadcast(target))
                 .select(*PAIR_KEYS, "week_start", "probability"))
-    files.write_pairs_csv(forecast, out_dir or work_dir(spark, "forecast"),
+    files.write_pairs_csv(forecast, run_dir(spark, out_dir, "forecast"),
                           latest_batch_number(t.batches))
     return forecast
 
@@ -166,7 +175,7 @@ def score_latest_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     n = latest_batch_number(t.batches)
     scored = score_batch(t.batches.filter(F.col("batch_id") == n), model)
     scored = materialize(scored.select("batch_id", *PAIR_KEYS))
-    files.write_pairs_csv(scored, out_dir or work_dir(spark, "scored"), n)
+    files.write_pairs_csv(scored, run_dir(spark, out_dir, "scored"), n)
     return scored
 
 
@@ -244,7 +253,7 @@ def refresh_cycle(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """A daily cycle starting, on a new state folder, from a model trained on
     the history alone."""
     state = state_dir or work_dir(spark, "refresh")
-    if current_version(spark, state) is None:
+    if current_version(spark, state) is None and inputs_ok(validate_inputs(spark, data_dir)):
         publish_version(spark, tables(spark, data_dir).purchases, state)
     return refresh_cycle_run(spark, data_dir, state)
 

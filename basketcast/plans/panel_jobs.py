@@ -112,7 +112,10 @@ from g"""
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weights and the negative-to-positive ratio on the training split."""
     panel = dense_panel_of(tables(spark, data_dir))
-    train = panel.split_counts().filter(F.col("split") == "train")
+    # An aggregate without groups has its row even when the split has none.
+    train = panel.split_counts().filter(F.col("split") == "train").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"))
     n, n1 = F.col("rows"), F.col("positives")
     n0 = n - n1
     checked = F.when((n0 > 0) & (n1 > 0), n).otherwise(
@@ -203,10 +206,7 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_grid(panel: panel_ops.DensePanel, split: str) -> DataFrame:
-    totals = panel.totals().select("train_end", "valid_end")
-    grid = panel.grid().crossJoin(F.broadcast(totals))
-    label = panel_ops.split_label(F.col("week_start"), F.col("train_end"), F.col("valid_end"))
-    return grid.filter(label == split).select(*panel_ops.KEYS)
+    return panel.grid(split=split).select(*panel_ops.KEYS)
 
 
 def downsample_splits(spark: SparkSession, data_dir: str) -> DataFrame:

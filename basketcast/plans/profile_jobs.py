@@ -32,11 +32,13 @@ def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTITY_COVERAGE_SQL = f"""
 with b as (select * from ({HISTORY_SQL}) where items > 0)
 select (select count(distinct customer_id) from outlets) as customers_total,
-       (select count(distinct customer_id) from b) as customers_buying,
+       (select count(distinct customer_id) from b
+        where customer_id in (select customer_id from outlets)) as customers_buying,
        (select count(distinct customer_id) from b
         where customer_id not in (select customer_id from outlets)) as customers_unknown,
        (select count(distinct product_id) from products) as products_total,
-       (select count(distinct product_id) from b) as products_sold,
+       (select count(distinct product_id) from b
+        where product_id in (select product_id from products)) as products_sold,
        (select count(distinct product_id) from b
         where product_id not in (select product_id from products)) as products_unknown"""
 

@@ -7,8 +7,7 @@ crash, or a rerun on unchanged input all leave the same result.
 
 * ``stream_score_batches`` scores every row of each arriving batch with a
   fixed model and writes the predicted pairs per batch.  Output files are
-  appended, never replaced; a replayed micro-batch can only repeat pairs,
-  which the distinct on read removes.
+  appended, never replaced, and every pair of a batch is written once.
 * ``stream_drift_monitor`` keeps per-batch counts and sums of positive lines
   in the stream's state store, so a restart resumes from the checkpointed
   totals instead of recounting; the running mean per batch is a cumulative
@@ -17,16 +16,20 @@ crash, or a rerun on unchanged input all leave the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType, LongType, StringType, StructField, StructType,
 )
 
+from basketcast.functions.text import batch_number
 from basketcast.operators.drift import DRIFT_THRESHOLD
 from basketcast.operators.pair_rate import PAIR_KEYS
 from basketcast.operators.transactions import is_positive
-from basketcast.session import path_exists
+from basketcast.session import materialize, path_exists
+from basketcast.sources.files import pairs_csv_path, read_pairs_csv
 from basketcast.sources.tables import batches_from_frame
 
 # Stored layout of a batch file: dates are epoch milliseconds.
@@ -40,19 +43,38 @@ BATCH_FILE_SCHEMA = StructType([
 ])
 
 
-def read_batch_stream(spark: SparkSession, source: str, name_glob: str | None = None,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Typed stream of batch rows from a folder of batch files, oldest first.
-    ``name_glob`` restricts which file names in the folder are read."""
-    reader = (spark.readStream.schema(BATCH_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+def read_batch_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Typed stream of the batch rows of a folder and its sub-folders.  All files
+    that arrived since the last run form one micro-batch."""
+    reader = spark.readStream.schema(BATCH_FILE_SCHEMA).option("recursiveFileLookup", "true")
     return batches_from_frame(reader.parquet(source))
 
 
+def land_batches(spark: SparkSession, table: DataFrame, landing: str) -> Iterator[str]:
+    """Copy each batch of ``table`` that has not landed yet into a folder of its
+    own, in number order, and hand out its path.
+
+    However the table is stored, a stream over ``landing`` then receives one
+    whole batch at a time."""
+    files = table.select("batch_file").distinct().where(F.col("batch_file").isNotNull())
+    named = files.select("batch_file", batch_number("batch_file").alias("n")).orderBy("n", "batch_file")
+    for row in named.collect():
+        path = f"{landing}/{row['batch_file']}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            rows = table.where(F.col("batch_file") == row["batch_file"])
+            rows.write.mode("append").parquet(path)
+            yield path
+
+
+def stored_once(spark: SparkSession, make: Callable[[], DataFrame], path: str) -> DataFrame:
+    """``make()`` written to ``path`` on the first run, read back on every run."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        make().write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_score_batches(spark: SparkSession, source: str, predicted: DataFrame,
-                         out_dir: str, checkpoint: str, name_glob: str | None = None) -> DataFrame:
+                         out_dir: str, checkpoint: str) -> DataFrame:
     """Score newly arrived batch rows against a fixed set of predicted pairs.
 
     Appends, per micro-batch, each batch's predicted pairs to the headerless
@@ -62,23 +84,21 @@ def stream_score_batches(spark: SparkSession, source: str, predicted: DataFrame,
     model = predicted.select(*PAIR_KEYS).distinct()
 
     def write(batch: DataFrame, epoch: int) -> None:
-        scored = (batch.select("batch_id", *PAIR_KEYS).distinct()
-                  .join(model, PAIR_KEYS, "left_semi")
-                  .withColumn("epoch", F.lit(epoch)))
-        scored = scored.persist()
-        try:
-            # Append only: a replayed micro-batch may add the same pairs
-            # again, which readers remove with a distinct.
-            scored.write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/scored")
-            ids = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
-            for n in ids:
-                (scored.filter(F.col("batch_id") == n).select(*PAIR_KEYS)
-                 .write.mode("append").option("header", "false")
-                 .csv(f"{out_dir}/pairs_batch_t{n}.csv"))
-        finally:
-            scored.unpersist()
-
-    stream = read_batch_stream(spark, source, name_glob)
+        scored = materialize(batch.select("batch_id", *PAIR_KEYS).distinct()
+                             .join(model, PAIR_KEYS, "left_semi"))
+        # Each output takes only the pairs it lacks, so neither a replayed
+        # micro-batch nor a batch sent in several files writes a pair twice.
+        known = scored_pairs(spark, out_dir)
+        (scored.join(known, ["batch_id", *PAIR_KEYS], "left_anti").withColumn("epoch", F.lit(epoch))
+         .write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/scored"))
+        for row in scored.select("batch_id").distinct().orderBy("batch_id").collect():
+            path = pairs_csv_path(out_dir, row["batch_id"])
+            pairs = scored.filter(F.col("batch_id") == row["batch_id"]).select(*PAIR_KEYS)
+            if path_exists(spark, path):
+                pairs = pairs.join(read_pairs_csv(spark, path), PAIR_KEYS, "left_anti")
+            pairs.write.mode("append").option("header", "false").csv(path)
+
+    stream = read_batch_stream(spark, source)
     query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -95,11 +115,11 @@ def scored_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_drift_monitor(spark: SparkSession, source: str, history: DataFrame,
-                         out_dir: str, checkpoint: str, name_glob: str | None = None,
+                         out_dir: str, checkpoint: str,
                          threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Running mean of positive quantities as batches arrive, against the
     history baseline; one row per batch with the cumulative figures."""
-    stream = read_batch_stream(spark, source, name_glob)
+    stream = read_batch_stream(spark, source)
     positive = is_positive()
     per_batch = stream.groupBy("batch_id").agg(
         F.count_if(positive).alias("lines"),
@@ -115,14 +135,20 @@ def stream_drift_monitor(spark: SparkSession, source: str, history: DataFrame,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return running_drift(spark, history, f"{out_dir}/totals", threshold)
+    base = stored_once(spark, lambda: history_totals(history), f"{out_dir}/history")
+    return running_drift(spark, base, f"{out_dir}/totals", threshold)
+
+
+def history_totals(history: DataFrame) -> DataFrame:
+    """One row: count and total of the positive quantities."""
+    return history.filter(is_positive()).agg(F.count(F.lit(1)).alias("h_lines"),
+                                             F.sum("items").alias("h_total"))
 
 
-def running_drift(spark: SparkSession, history: DataFrame, totals_path: str,
+def running_drift(spark: SparkSession, base: DataFrame, totals_path: str,
                   threshold: float = DRIFT_THRESHOLD) -> DataFrame:
-    """Cumulative lines and mean items after each batch, with drift flags."""
-    base = (history.filter(is_positive())
-            .agg(F.count(F.lit(1)).alias("h_lines"), F.sum("items").alias("h_total")))
+    """Cumulative lines and mean items after each batch, with drift flags;
+    ``base`` has the history's totals."""
     latest = Window.partitionBy("batch_id").orderBy(F.col("epoch").desc())
     totals = (spark.read.parquet(totals_path)
               .withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
