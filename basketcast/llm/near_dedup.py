@@ -8,8 +8,8 @@ by the deeper values, so the depth adapts to each region and no bucket can grow
 large.  Links count only once the full shingle sets confirm them.
 
 Texts with equal shingle sets share one signature and enter the forest once.
-A first pass over a few trees finds the bulk of the links; a second pass over
-all trees then looks only for links between different components.
+A first pass over a few trees finds the bulk of the links; further passes over
+all trees reach wider, but look only for links between different components.
 """
 
 from __future__ import annotations
@@ -27,12 +27,15 @@ from basketcast.llm.components import connected_components
 from basketcast.session import materialize
 
 TREES, DEPTH = 16, 6
-FIRST_TREES, FIRST_REACH = 3, 1
-REACH = 16
+# Trees and reach of each pass.  Each looks only for links between components
+# that the passes before it left apart, so large groups need few comparisons.
+PASSES = [(3, 1), (TREES, 1), (TREES, 4), (TREES, 16)]
 PERCENT = 80
-# Bits of 96 that two signatures must share.  Sets at 80 percent share 86 on
-# average with a deviation of 3, so a link falls below with odds of one in 10^6.
-LEAST_AGREEMENT = 72
+# Values of 96 on which two signatures must agree in their low four bits.  Sets
+# at 80 percent agree on 78 with a deviation of 3.8, so a link at the limit falls
+# below with odds of about one in 10^5, closer ones far more rarely.
+LEAST_AGREEMENT = 62
+_EACH_NIBBLE = np.uint64(0x1111111111111111)
 FILTER_BITS = 1 << 26
 
 _RNG = np.random.default_rng(7)
@@ -82,14 +85,14 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _grow_trees(distinct: DataFrame, trees: int) -> DataFrame:
-    """A row for each document and tree: its MinHash prefix there, one bit of
+    """A row for each document and tree: its MinHash prefix there, four bits of
     every MinHash value, and the component found so far."""
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.frombuffer(b"".join(batch["signature"]), dtype=">u4").reshape(len(batch), -1)
-            bits = np.packbits((values & 1).astype(np.uint8), axis=1)
-            bits = [b.tobytes() for b in np.pad(bits, ((0, 0), (0, 16 - bits.shape[1])))]
+            low = (values & 15).astype(np.uint8)
+            bits = [b.tobytes() for b in low[:, ::2] << 4 | low[:, 1::2]]
             for tree in range(trees):
                 prefix = np.ascontiguousarray(values[:, tree * DEPTH:(tree + 1) * DEPTH])
                 yield pd.DataFrame({
@@ -108,10 +111,13 @@ def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
         before = None
         for batch in batches:
             rows = batch if before is None else pd.concat([before, batch])
-            bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(-1, 2)
+            bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(len(rows), -1)
             tree, doc, n, component = (rows[c].to_numpy() for c in ("tree", "doc", "n", "component"))
             for lag in range(1, min(reach, len(rows) - 1) + 1):
-                differing = np.bitwise_count(bits[lag:] ^ bits[:-lag]).sum(axis=1, dtype=np.int64)
+                other = bits[lag:] ^ bits[:-lag]
+                other |= other >> np.uint64(2)
+                other |= other >> np.uint64(1)
+                differing = np.bitwise_count(other & _EACH_NIBBLE).sum(axis=1, dtype=np.int64)
                 small, large = np.minimum(n[lag:], n[:-lag]), np.maximum(n[lag:], n[:-lag])
                 near = np.flatnonzero(
                     (differing <= TREES * DEPTH - LEAST_AGREEMENT) & (100 * small >= PERCENT * large)
@@ -184,14 +190,16 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     distinct = materialize(known.groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"),
         F.first("signature").alias("signature")))
-    alone = distinct.select("doc", "n", "signature", F.col("doc").alias("component"))
-    first = materialize(_neighbours(_grow_trees(alone, FIRST_TREES), FIRST_REACH))
-    links = materialize(_confirmed(first, docs, size))
-    groups = connected_components(links)
-    joined = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
-        "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
-    second = materialize(_neighbours(_grow_trees(joined, TREES), REACH))
-    links = links.union(_confirmed(second, docs, size))
+    state = distinct.select("doc", "n", "signature", F.col("doc").alias("component"))
+    links = None
+    for trees, reach in PASSES:
+        if links is not None:
+            groups = connected_components(links)
+            state = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
+                "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
+        pairs = materialize(_neighbours(_grow_trees(state, trees), reach))
+        found = materialize(_confirmed(pairs, docs, size))
+        links = found if links is None else links.union(found)
     # Documents with one shingle set, and rows with one id, belong together.
     same = known.join(distinct.select("digest", "doc"), "digest").select("doc_id", "doc").distinct()
     groups = connected_components(links.union(same.where("doc_id != doc")))
