@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from basketcast.session import materialize
 
 _LINK = "a bigint, b bigint"
+ROWS_PER_TASK = 100_000
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """How many tasks ``rows`` narrow rows are worth, at least one for each core."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """``df``, computed once, in no more partitions than its rows are worth.  Each
+    later shuffle of a small table then costs few tasks and few files."""
+    df = materialize(df)
+    return df.coalesce(tasks_for(df, df.count()))
 
 
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,17 +57,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                      F.least("a", "b").alias("b"))
                         .mapInPandas(_local_stars, _LINK).distinct())
+    tasks = tasks_for(links, links.count())
+    links = links.coalesce(tasks)
     state = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.distinct()
+        larger = larger.coalesce(tasks).distinct().coalesce(tasks)
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("l")
-        ).select("l.*").where("a != b").distinct()
+        ).select("l.*").where("a != b").coalesce(tasks).distinct().coalesce(tasks)
         links = materialize(smaller)
         new = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if new == state:

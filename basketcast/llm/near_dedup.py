@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.components import connected_components
+from basketcast.llm.components import compact, connected_components, tasks_for
 from basketcast.session import materialize
 
 TREES, DEPTH = 16, 6
@@ -103,7 +103,7 @@ def _grow_trees(distinct: DataFrame, trees: int) -> DataFrame:
         grow, "tree int, prefix binary, bits binary, doc bigint, n bigint, component bigint")
 
 
-def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
+def _neighbours(trees: DataFrame, reach: int, tasks: int) -> DataFrame:
     """Pairs (a, b) at most ``reach`` places apart in a tree's order whose sizes
     and signature bits allow a link, unless they share a component already."""
 
@@ -129,7 +129,7 @@ def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
     order = ["tree", "prefix", "doc"]
     parts = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (trees.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .mapInPandas(pair, "a bigint, b bigint").where("a != b").distinct())
+            .mapInPandas(pair, "a bigint, b bigint").where("a != b").coalesce(tasks).distinct())
 
 
 def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -185,11 +185,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     links, and that document is kept.  Texts without words are linked with
     nothing.  Rows that share a doc_id count as one document.  A row without an
     id has no component and is kept."""
-    sketches = materialize(_sketch(docs, size))
+    sketches = compact(_sketch(docs, size))
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    distinct = materialize(known.groupBy("digest").agg(
+    distinct = compact(known.groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"),
         F.first("signature").alias("signature")))
+    size_of_tree = distinct.count()
     state = distinct.select("doc", "n", "signature", F.col("doc").alias("component"))
     links = None
     for trees, reach in PASSES:
@@ -197,8 +198,9 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
             groups = connected_components(links)
             state = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
                 "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
-        pairs = materialize(_neighbours(_grow_trees(state, trees), reach))
-        found = materialize(_confirmed(pairs, docs, size))
+        tasks = tasks_for(docs, trees * size_of_tree)
+        pairs = compact(_neighbours(_grow_trees(state.coalesce(tasks), trees), reach, tasks))
+        found = compact(_confirmed(pairs, docs, size))
         links = found if links is None else links.union(found)
     # Documents with one shingle set, and rows with one id, belong together.
     same = known.join(distinct.select("digest", "doc"), "digest").select("doc_id", "doc").distinct()
