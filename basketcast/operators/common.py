@@ -18,8 +18,7 @@ def ratio(num: Column, den: Column) -> Column:
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when counting shows at most ``limit`` rows;
     otherwise return it unchanged so Spark plans a shuffle instead."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def select_as(df: DataFrame, spec: dict[str, str]) -> DataFrame:

@@ -171,14 +171,11 @@ class DensePanel:
 
 def cross_grid(customers: DataFrame, products: DataFrame, weeks: DataFrame,
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """customers x products x weeks.  Products x weeks is broadcast when a
-    bounded count shows it is small, so the customers side is never shuffled;
-    a larger catalogue is joined as a distributed cartesian product."""
-    n_products = products.limit(limit + 1).count()
-    n_weeks = weeks.limit(limit + 1).count()
-    if n_weeks > limit:
-        raise ValueError(f"more than {limit} distinct weeks; the panel grid is not buildable")
-    if n_products * n_weeks <= limit:
+    """customers x products x weeks.  Products x weeks is broadcast when
+    counting shows it is small, so the customers side is never shuffled; a
+    larger catalogue is joined as a distributed cartesian product.  The
+    calendar bounds the weeks."""
+    if products.count() * weeks.count() <= limit:
         small = products.crossJoin(weeks)
         return customers.crossJoin(F.broadcast(small))
     return customers.crossJoin(F.broadcast(weeks)).crossJoin(products)
@@ -208,10 +205,8 @@ def active_panel(history: DataFrame, products: DataFrame,
               .distinct()
               .withColumn("iso_year", iso_year("week_start"))
               .withColumn("iso_week", iso_week("week_start")))
-    catalogue = products.select("product_id").distinct()
-    n = catalogue.limit(limit + 1).count()
-    side = F.broadcast(catalogue) if n <= limit else catalogue
-    grid = active.crossJoin(side)
+    catalogue = bounded_broadcast(products.select("product_id").distinct(), limit)
+    grid = active.crossJoin(catalogue)
     positives = (weekly_purchases_iso(history).filter(F.col("target") == 1)
                  .select("customer_id", "product_id", "iso_year", "iso_week"))
     labelled = label_grid(grid, positives, ["customer_id", "product_id", "iso_year", "iso_week"])

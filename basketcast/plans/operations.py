@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.functions.dates import week_start
 from basketcast.operators import drift as drift_ops
-from basketcast.operators.common import ratio
+from basketcast.operators.common import bounded_broadcast, ratio
 from basketcast.operators.pair_rate import (
     PAIR_KEYS, PairRateModel, fit_pair_rate, fit_pair_rate_panel,
 )
-from basketcast.operators.panel import DensePanel
+from basketcast.operators.panel import DensePanel, split_bounds
 from basketcast.operators.transactions import (
     append_batches, clean_items, positive_transactions, realised_pairs,
 )
@@ -283,29 +284,24 @@ def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every batch N: the pair-rate model fitted on history plus batches
     below N, against the pairs batch N really bought.
 
-    All fits run in one plan.  Each weekly positive key records the first
-    batch that made it known; crossing the keys with the (few) batch numbers
-    and keeping ``known_from < N`` yields every fold's training keys at once.
+    Each weekly positive key records the first batch that made it known.
+    Counts of keys by that batch and week give every fold's totals; each pair
+    then tells from its own weeks in which folds it is predicted, so the keys
+    are never multiplied by the folds.
     """
     t = tables(spark, data_dir)
-    tx = append_batches(t.purchases, t.batches)
-    lines = positive_transactions(tx).withColumn(
+    lines = positive_transactions(append_batches(t.purchases, t.batches)).withColumn(
         "known_from", F.coalesce(F.col("batch_id"), F.lit(-(2 ** 31)).cast("int")))
-    from basketcast.functions.dates import week_start
     keys = materialize(
         lines.select(*PAIR_KEYS, week_start("purchase_date").alias("week_start"), "known_from")
         .groupBy(*PAIR_KEYS, "week_start").agg(F.min("known_from").alias("known_from")))
-    folds = t.batches.select(F.col("batch_id").alias("fold")).distinct()
-    fold_keys = (keys.crossJoin(F.broadcast(folds))
-                 .filter(F.col("known_from") < F.col("fold")).drop("known_from"))
-    predicted = fold_pair_rate(fold_keys)
+    folds = materialize(t.batches.select(F.col("batch_id").alias("fold")).distinct())
     realised = realised_pairs(t.batches).withColumnRenamed("batch_id", "fold")
-    k = ["fold", *PAIR_KEYS]
-    hits = predicted.join(realised, k, "left_semi")
-    count = lambda df, name: df.groupBy("fold").agg(F.count(F.lit(1)).alias(name))
-    out = (folds.join(count(predicted, "predicted"), "fold", "left")
-           .join(count(realised, "realised"), "fold", "left")
-           .join(count(hits, "hits"), "fold", "left")
+    bought = realised.groupBy("fold").agg(F.count(F.lit(1)).alias("realised"))
+    predicted = (fold_predictions(keys, fold_totals(keys, folds))
+                 .join(realised.withColumn("hit", F.lit(1)), ["fold", *PAIR_KEYS], "left")
+                 .groupBy("fold").agg(F.count(F.lit(1)).alias("predicted"), F.count("hit").alias("hits")))
+    out = (folds.join(predicted, "fold", "left").join(bought, "fold", "left")
            .fillna(0, ["predicted", "realised", "hits"]))
     h = F.col("hits")
     return out.select(F.col("fold").alias("batch_id"), "predicted", "realised", "hits",
@@ -314,30 +310,45 @@ def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                       ratio(2 * h, F.col("predicted") + F.col("realised")).alias("f1"))
 
 
-def fold_pair_rate(fold_keys: DataFrame, train_fraction: float = 0.6) -> DataFrame:
-    """Pairs predicted 1 per fold, from (fold, customer, product, week) keys."""
-    from basketcast.operators.panel import split_bounds
-    totals = fold_keys.groupBy("fold").agg(
-        F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week"))
-    train_end, _ = split_bounds(F.col("first_week"), F.col("last_week"), train_fraction)
-    totals = totals.select("fold", train_end.alias("train_end"))
-    ids = (fold_keys.select("fold", "customer_id").distinct().groupBy("fold")
-           .agg(F.count(F.lit(1)).alias("C"))
-           .join(fold_keys.select("fold", "product_id").distinct().groupBy("fold")
-                 .agg(F.count(F.lit(1)).alias("Q")), "fold"))
-    train = fold_keys.join(F.broadcast(totals), "fold").filter(
-        F.col("week_start") <= F.col("train_end"))
-    weeks = (train.select("fold", "week_start").distinct().groupBy("fold")
-             .agg(F.count(F.lit(1)).alias("T")))
-    pos_total = train.groupBy("fold").agg(F.count(F.lit(1)).alias("P"))
-    scal = (ids.join(weeks, "fold").join(pos_total, "fold")
-            .withColumn("N", F.col("C") * F.col("Q") * F.col("T") - F.col("P")))
-    pos = train.groupBy("fold", *PAIR_KEYS).agg(F.count(F.lit(1)).alias("pos"))
+def fold_totals(keys: DataFrame, folds: DataFrame, train_fraction: float = 0.6) -> DataFrame:
+    """Per fold: end of training, training weeks T, positives P and negatives N.
+
+    Only counts by first-known batch (and week) meet the folds."""
+    folds = bounded_broadcast(folds)
+
+    def by_fold(counts: DataFrame) -> DataFrame:
+        return counts.join(folds, F.col("known_from") < F.col("fold"))
+
+    def known_ids(column: str) -> DataFrame:
+        first = keys.groupBy(column).agg(F.min("known_from").alias("known_from"))
+        counts = first.groupBy("known_from").agg(F.count(F.lit(1)).alias("n"))
+        return by_fold(counts).groupBy("fold").agg(F.sum("n").alias(column))
+
+    cells = by_fold(keys.groupBy("known_from", "week_start").agg(F.count(F.lit(1)).alias("n")))
+    train_end, _ = split_bounds(F.min("week_start"), F.max("week_start"), train_fraction)
+    ends = cells.groupBy("fold").agg(train_end.alias("train_end"))
+    train = (cells.join(ends, "fold").filter(F.col("week_start") <= F.col("train_end"))
+             .groupBy("fold", "train_end")
+             .agg(F.count_distinct("week_start").alias("T"), F.sum("n").alias("P")))
+    grid = F.col("customer_id") * F.col("product_id") * F.col("T")
+    return (train.join(known_ids("customer_id"), "fold").join(known_ids("product_id"), "fold")
+            .select("fold", "train_end", "T", "P", (grid - F.col("P")).alias("N")))
+
+
+def fold_predictions(keys: DataFrame, totals: DataFrame) -> DataFrame:
+    """(fold, customer, product) of every pair that a fold's model predicts 1."""
+    models = totals.agg(F.collect_list(F.struct("*")).alias("models"))
+    pairs = keys.groupBy(*PAIR_KEYS).agg(
+        F.collect_list(F.struct("known_from", "week_start")).alias("weeks"))
     dec = "decimal(20,0)"
-    scored = pos.join(F.broadcast(scal), "fold")
-    lhs = F.col("pos").cast(dec) * F.col("N").cast(dec)
-    rhs = (F.col("T") - F.col("pos")).cast(dec) * F.col("P").cast(dec)
-    return scored.filter(lhs > rhs).select("fold", *PAIR_KEYS)
+
+    def buys(m):
+        pos = F.size(F.filter("weeks", lambda w: (w["known_from"] < m["fold"])
+                              & (w["week_start"] <= m["train_end"])))
+        return pos.cast(dec) * m["N"].cast(dec) > (m["T"] - pos).cast(dec) * m["P"].cast(dec)
+
+    chosen = F.transform(F.filter("models", buys), lambda m: m["fold"])
+    return pairs.crossJoin(F.broadcast(models)).select(F.explode(chosen).alias("fold"), *PAIR_KEYS)
 
 
 ROLLING_FORECAST_BACKTEST_SQL = f"""
