@@ -103,33 +103,76 @@ def _grow_trees(distinct: DataFrame, trees: int) -> DataFrame:
         grow, "tree int, prefix binary, bits binary, doc bigint, n bigint, component bigint")
 
 
-def _neighbours(trees: DataFrame, reach: int, tasks: int) -> DataFrame:
-    """Pairs (a, b) at most ``reach`` places apart in a tree's order whose sizes
-    and signature bits allow a link, unless they share a component already."""
+def _close_pairs(rows: pd.DataFrame, reach: int) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b) of ``rows``, which are in order of ``place``, at most ``reach``
+    places apart in one tree, whose sizes and signature bits allow a link, unless
+    they share a component already."""
+    bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(len(rows), -1)
+    tree, doc, n, component, place = (
+        rows[c].to_numpy() for c in ("tree", "doc", "n", "component", "place"))
+    for lag in range(1, min(reach, len(rows) - 1) + 1):
+        other = bits[lag:] ^ bits[:-lag]
+        other |= other >> np.uint64(2)
+        other |= other >> np.uint64(1)
+        differing = np.bitwise_count(other & _EACH_NIBBLE).sum(axis=1, dtype=np.int64)
+        small, large = np.minimum(n[lag:], n[:-lag]), np.maximum(n[lag:], n[:-lag])
+        near = np.flatnonzero(
+            (differing <= TREES * DEPTH - LEAST_AGREEMENT) & (100 * small >= PERCENT * large)
+            & (place[lag:] - place[:-lag] <= reach)
+            & (tree[lag:] == tree[:-lag]) & (component[lag:] != component[:-lag]))
+        a, b = doc[near], doc[near + lag]
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _joined_ends(ends: pd.DataFrame) -> pd.DataFrame:
+    """The first and last rows of all ranges in one order, ``place`` counted
+    through from the first range to the last."""
+    ends["prefix"] = ends["prefix"].map(bytes)
+    ends = ends.sort_values(["tree", "prefix", "doc", "place"], ignore_index=True)
+    place = ends["place"].to_numpy()
+    first = np.flatnonzero(place == 0)
+    sizes = place[np.append(first[1:], len(ends)) - 1] + 1
+    before = np.cumsum(sizes) - sizes
+    return ends.assign(place=place + np.repeat(before, np.diff(np.append(first, len(ends)))))
+
+
+def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
+    """Pairs (a, b) at most ``reach`` places apart in a tree's order that may be
+    linked.
+
+    Each range of the order is read by itself.  It also returns its first and
+    last ``reach`` rows, a number that does not grow with the table; pairs
+    across the ends of ranges, however short, are found among these."""
+    fields = ["tree", "prefix", "bits", "doc", "n", "component", "place"]
+    no_row = {"tree": 0, "prefix": b"", "bits": b"", "doc": 0, "n": 0, "component": 0, "place": -1}
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
+        before, seen = None, 0
         for batch in batches:
+            batch = batch.assign(place=np.arange(seen, seen + len(batch)))
             rows = batch if before is None else pd.concat([before, batch])
-            bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(len(rows), -1)
-            tree, doc, n, component = (rows[c].to_numpy() for c in ("tree", "doc", "n", "component"))
-            for lag in range(1, min(reach, len(rows) - 1) + 1):
-                other = bits[lag:] ^ bits[:-lag]
-                other |= other >> np.uint64(2)
-                other |= other >> np.uint64(1)
-                differing = np.bitwise_count(other & _EACH_NIBBLE).sum(axis=1, dtype=np.int64)
-                small, large = np.minimum(n[lag:], n[:-lag]), np.maximum(n[lag:], n[:-lag])
-                near = np.flatnonzero(
-                    (differing <= TREES * DEPTH - LEAST_AGREEMENT) & (100 * small >= PERCENT * large)
-                    & (tree[lag:] == tree[:-lag]) & (component[lag:] != component[:-lag]))
-                a, b = doc[near], doc[near + lag]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            before = rows.tail(reach)
+            for pairs in _close_pairs(rows, reach):
+                yield pairs.assign(**no_row)
+            yield batch[batch["place"] < reach].assign(a=0, b=0)
+            before, seen = rows.tail(reach), seen + len(batch)
+        if before is not None:
+            yield before[before["place"] >= reach].assign(a=0, b=0)
 
     order = ["tree", "prefix", "doc"]
-    parts = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (trees.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .mapInPandas(pair, "a bigint, b bigint").where("a != b").coalesce(tasks).distinct())
+    spark = trees.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = materialize(
+        trees.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        .mapInPandas(pair, "a bigint, b bigint, tree int, prefix binary, bits binary, doc bigint, "
+                           "n bigint, component bigint, place bigint")
+        .where("place >= 0 or a != b"))
+    pairs = found.where("place < 0").select("a", "b")
+    ends = found.where("place >= 0").select(*fields).toPandas()
+    if len(ends):
+        across = pd.concat(_close_pairs(_joined_ends(ends), reach)) if len(ends) > 1 else None
+        if across is not None and len(across):
+            pairs = pairs.union(spark.createDataFrame(across, "a bigint, b bigint").where("a != b"))
+    return pairs
 
 
 def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -199,7 +242,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
             state = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
                 "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
         tasks = tasks_for(docs, trees * size_of_tree)
-        pairs = compact(_neighbours(_grow_trees(state.coalesce(tasks), trees), reach, tasks))
+        near = _neighbours(_grow_trees(state.coalesce(tasks), trees), reach)
+        pairs = compact(near.coalesce(tasks).distinct())
         found = compact(_confirmed(pairs, docs, size))
         links = found if links is None else links.union(found)
     # Documents with one shingle set, and rows with one id, belong together.

@@ -148,6 +148,21 @@ def test_groups_match_brute_force(spark):
         assert got[i].kept == (component[i] == i)
 
 
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_few_texts_in_many_partitions_are_grouped(spark, many_partitions):
+    base = words("base", 100)
+    texts = [base, f"{base} one", words("other", 100), f"{base} two more", f"{base} one"]
+    got = rows_by_id(near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    assert [got[i].component_id for i in range(5)] == [0, 0, 2, 0, 0]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     got = {r.node: r.component for r in components.connected_components(
