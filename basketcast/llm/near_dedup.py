@@ -3,13 +3,17 @@
 A document is its set of word shingles.  Each tree of the forest sorts all
 signatures by its own few MinHash values; documents with much in common share
 long prefixes there and come to stand side by side.  Neighbours in the sorted
-orders are the candidates: where many documents share a prefix, the order goes
-by the deeper values, so the depth adapts to each region and no bucket can grow
-large.  Links count only once the full shingle sets confirm them.
+orders are the candidates.  Links count only once the full shingle sets confirm
+them.
 
 Texts with equal shingle sets share one signature and enter the forest once.
 A first pass over a few trees finds the bulk of the links; further passes over
 all trees reach wider, but look only for links between different components.
+
+Where more documents share a prefix than the widest pass reaches, as texts from
+one template do, a link may join documents that never stand close.  The
+documents of such crowded stretches are therefore also joined on their rarest
+shingles: two sets that overlap by 80 percent must share one of those.
 """
 
 from __future__ import annotations
@@ -35,6 +39,13 @@ PERCENT = 80
 # at 80 percent agree on 78 with a deviation of 3.8, so a link at the limit falls
 # below with odds of about one in 10^5, closer ones far more rarely.
 LEAST_AGREEMENT = 62
+WIDEST = max(reach for _, reach in PASSES)
+# A stretch is crowded when more rows than the widest reach agree in so many values.  Sets
+# at 80 percent agree in that many in none of the trees with odds of 10^-5.
+CROWDED_DEPTH = 3
+# Counters for how many texts hold a shingle.  They only order the shingles of a
+# text: any order gives the same links, a good one fewer candidates.
+COUNTERS = 1 << 20
 _EACH_NIBBLE = np.uint64(0x1111111111111111)
 FILTER_BITS = 1 << 26
 
@@ -103,13 +114,32 @@ def _grow_trees(distinct: DataFrame, trees: int) -> DataFrame:
         grow, "tree int, prefix binary, bits binary, doc bigint, n bigint, component bigint")
 
 
+def _crowded(rows: pd.DataFrame) -> np.ndarray:
+    """Which of ``rows`` lie in stretches of more than ``WIDEST`` rows whose first
+    MinHash values agree."""
+    if len(rows) <= WIDEST:
+        return np.zeros(len(rows), dtype=bool)
+    tree, place = rows["tree"].to_numpy(), rows["place"].to_numpy()
+    head = np.frombuffer(b"".join(rows["prefix"]), dtype=">u4").reshape(len(rows), -1)[:, :CROWDED_DEPTH]
+    starts = np.flatnonzero((tree[WIDEST:] == tree[:-WIDEST]) & (head[WIDEST:] == head[:-WIDEST]).all(axis=1)
+                            & (place[WIDEST:] - place[:-WIDEST] == WIDEST))
+    change = np.zeros(len(rows) + 1, dtype=np.int64)
+    change[starts] += 1
+    change[starts + WIDEST + 1] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
 def _close_pairs(rows: pd.DataFrame, reach: int) -> Iterator[pd.DataFrame]:
     """Pairs (a, b) of ``rows``, which are in order of ``place``, at most ``reach``
     places apart in one tree, whose sizes and signature bits allow a link, unless
-    they share a component already."""
+    they share a component already.
+
+    Passes that reach beyond the next row leave out crowded stretches, where the
+    join on rare shingles finds every link."""
     bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(len(rows), -1)
     tree, doc, n, component, place = (
         rows[c].to_numpy() for c in ("tree", "doc", "n", "component", "place"))
+    sparse = ~_crowded(rows) if reach > 1 else np.ones(len(rows), dtype=bool)
     for lag in range(1, min(reach, len(rows) - 1) + 1):
         other = bits[lag:] ^ bits[:-lag]
         other |= other >> np.uint64(2)
@@ -118,7 +148,7 @@ def _close_pairs(rows: pd.DataFrame, reach: int) -> Iterator[pd.DataFrame]:
         small, large = np.minimum(n[lag:], n[:-lag]), np.maximum(n[lag:], n[:-lag])
         near = np.flatnonzero(
             (differing <= TREES * DEPTH - LEAST_AGREEMENT) & (100 * small >= PERCENT * large)
-            & (place[lag:] - place[:-lag] <= reach)
+            & (place[lag:] - place[:-lag] <= reach) & (sparse[lag:] | sparse[:-lag])
             & (tree[lag:] == tree[:-lag]) & (component[lag:] != component[:-lag]))
         a, b = doc[near], doc[near + lag]
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -136,15 +166,15 @@ def _joined_ends(ends: pd.DataFrame) -> pd.DataFrame:
     return ends.assign(place=place + np.repeat(before, np.diff(np.append(first, len(ends)))))
 
 
-def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
+def _neighbours(trees: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) at most ``reach`` places apart in a tree's order that may be
-    linked.
+    linked, and the documents (doc) of crowded stretches.
 
     Each range of the order is read by itself.  It also returns its first and
-    last ``reach`` rows, a number that does not grow with the table; pairs
+    last ``WIDEST`` rows, a number that does not grow with the table; pairs
     across the ends of ranges, however short, are found among these."""
     fields = ["tree", "prefix", "bits", "doc", "n", "component", "place"]
-    no_row = {"tree": 0, "prefix": b"", "bits": b"", "doc": 0, "n": 0, "component": 0, "place": -1}
+    no_row = {"tree": 0, "prefix": b"", "bits": b"", "doc": 0, "n": 0, "component": 0}
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, seen = None, 0
@@ -152,11 +182,13 @@ def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
             batch = batch.assign(place=np.arange(seen, seen + len(batch)))
             rows = batch if before is None else pd.concat([before, batch])
             for pairs in _close_pairs(rows, reach):
-                yield pairs.assign(**no_row)
-            yield batch[batch["place"] < reach].assign(a=0, b=0)
-            before, seen = rows.tail(reach), seen + len(batch)
+                yield pairs.assign(**no_row, place=-1)
+            crowded = rows["doc"].to_numpy()[_crowded(rows)]
+            yield pd.DataFrame({"a": crowded, "b": crowded}).assign(**no_row, place=-2)
+            yield batch[batch["place"] < WIDEST].assign(a=0, b=0)
+            before, seen = rows.tail(WIDEST), seen + len(batch)
         if before is not None:
-            yield before[before["place"] >= reach].assign(a=0, b=0)
+            yield before[before["place"] >= WIDEST].assign(a=0, b=0)
 
     order = ["tree", "prefix", "doc"]
     spark = trees.sparkSession
@@ -165,14 +197,19 @@ def _neighbours(trees: DataFrame, reach: int) -> DataFrame:
         trees.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         .mapInPandas(pair, "a bigint, b bigint, tree int, prefix binary, bits binary, doc bigint, "
                            "n bigint, component bigint, place bigint")
-        .where("place >= 0 or a != b"))
-    pairs = found.where("place < 0").select("a", "b")
+        .where("place != -1 or a != b"))
+    pairs = found.where("place = -1").select("a", "b")
+    crowded = found.where("place = -2").select(F.col("a").alias("doc"))
     ends = found.where("place >= 0").select(*fields).toPandas()
-    if len(ends):
-        across = pd.concat(_close_pairs(_joined_ends(ends), reach)) if len(ends) > 1 else None
-        if across is not None and len(across):
+    if len(ends) > 1:
+        ends = _joined_ends(ends)
+        across = pd.concat(_close_pairs(ends, reach))
+        if len(across):
             pairs = pairs.union(spark.createDataFrame(across, "a bigint, b bigint").where("a != b"))
-    return pairs
+        more = pd.DataFrame({"doc": ends["doc"][_crowded(ends)]})
+        if len(more):
+            crowded = crowded.union(spark.createDataFrame(more, "doc bigint"))
+    return pairs, crowded
 
 
 def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -198,6 +235,65 @@ def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.select("doc", "text", slot.alias("slot")).mapInPandas(wanted, "doc bigint, text string")
 
 
+def _rarest_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """A row for each of the rarest shingles of ``texts`` (doc, component, text)
+    that a link must share: its place among the text's ``n`` shingles, rarest
+    first."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            total = np.zeros(COUNTERS, dtype=np.int64)
+            for text in batch["text"]:
+                np.add.at(total, shingle_codes(text, size) % np.uint64(COUNTERS), 1)
+            slots = np.flatnonzero(total)
+            yield pd.DataFrame({"slot": slots, "texts": total[slots]})
+
+    found = texts.select("text").mapInPandas(count, "slot bigint, texts bigint").groupBy("slot").agg(
+        F.sum("texts").alias("texts")).toPandas()
+    held = np.zeros(COUNTERS, dtype=np.int64)
+    held[found["slot"]] = found["texts"]
+    shared = texts.sparkSession.sparkContext.broadcast(held)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, component, text in zip(batch["doc"], batch["component"], batch["text"], strict=True):
+                codes = shingle_codes(text, size)
+                n = len(codes)
+                codes = codes[np.lexsort((codes, shared.value[codes % np.uint64(COUNTERS)]))]
+                codes = codes[:n + 1 - (PERCENT * n + 99) // 100]
+                yield pd.DataFrame({"shingle": codes.view(np.int64), "place": np.arange(len(codes)),
+                                    "n": n, "doc": doc, "component": component})
+
+    return texts.mapInPandas(rarest, "shingle bigint, place bigint, n bigint, doc bigint, component bigint")
+
+
+def _rare_pairs(texts: DataFrame, size: int) -> DataFrame:
+    """Every pair (a, b) of ``texts`` (doc, component, text) in different components
+    that may be linked, by the rarest shingles they share.
+
+    Of a shingle's documents, those in its most frequent component are not
+    compared with each other, so a large group costs no more than its members."""
+    rare = materialize(_rarest_shingles(texts, size))
+    mixed = (rare.groupBy("shingle", "component").count().groupBy("shingle")
+             .agg(F.count("*").alias("components"), F.max_by("component", F.struct("count", "component")).alias("most"))
+             .where("components > 1"))
+    rows = materialize(rare.join(mixed, "shingle").select(
+        *rare.columns, (F.col("component") == F.col("most")).alias("major")))
+    # The smaller set x of a link shares at least 2p / (1 + p) of its own shingles.
+    small = rows.where((100 + PERCENT) * (F.col("n") - F.col("place")) >= 2 * PERCENT * F.col("n")).select(
+        "*", F.explode(F.when(F.col("major"), F.array(F.lit(False))).otherwise(
+            F.array(F.lit(False), F.lit(True)))).alias("with_major"))
+    x, y = small.alias("x"), rows.alias("y")
+    # What is left of both sets from the first shared shingle on must hold the rest.
+    rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.with_major") == F.col("y.major"))
+                  & (F.col("x.component") != F.col("y.component"))
+                  & F.expr("x.n < y.n or x.n = y.n and x.doc < y.doc")
+                  & (100 * F.col("x.n") >= PERCENT * F.col("y.n"))
+                  & ((100 + PERCENT) * rest >= PERCENT * F.expr("x.n + y.n"))).select(
+        F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -235,17 +331,20 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
         F.first("signature").alias("signature")))
     size_of_tree = distinct.count()
     state = distinct.select("doc", "n", "signature", F.col("doc").alias("component"))
-    links = None
+    links = crowded = None
     for trees, reach in PASSES:
-        if links is not None:
-            groups = connected_components(links)
-            state = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
-                "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
         tasks = tasks_for(docs, trees * size_of_tree)
-        near = _neighbours(_grow_trees(state.coalesce(tasks), trees), reach)
-        pairs = compact(near.coalesce(tasks).distinct())
-        found = compact(_confirmed(pairs, docs, size))
+        near, crowded = _neighbours(_grow_trees(state.coalesce(tasks), trees), reach)
+        found = compact(_confirmed(compact(near.coalesce(tasks).distinct()), docs, size))
         links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        state = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
+            "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
+    crowded = compact(crowded.distinct().join(state.select("doc", "component").distinct(), "doc"))
+    if crowded.select("component").distinct().count() > 1:
+        texts = _texts_of(docs, crowded.select(F.col("doc").alias("a"), F.col("doc").alias("b")))
+        pairs = compact(_rare_pairs(materialize(texts.join(crowded, "doc")), size))
+        links = links.union(compact(_confirmed(pairs, docs, size)))
     # Documents with one shingle set, and rows with one id, belong together.
     same = known.join(distinct.select("digest", "doc"), "digest").select("doc_id", "doc").distinct()
     groups = connected_components(links.union(same.where("doc_id != doc")))

@@ -163,6 +163,15 @@ def test_few_texts_in_many_partitions_are_grouped(spark, many_partitions):
     assert [got[i].component_id for i in range(5)] == [0, 0, 2, 0, 0]
 
 
+def test_links_among_many_texts_of_one_template(spark):
+    # 800 texts of 250 shingles share 221: 79 percent.  Every text has a partner
+    # far away in the table with 3 more in common: 81 percent.
+    template, half = words("template", 225), 400
+    texts = [f"{template} {words(f'pair {i % half}', 3)} {words(f'own {i}', 26)}" for i in range(2 * half)]
+    got = rows_by_id(near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    assert [got[i].component_id for i in range(2 * half)] == [i % half for i in range(2 * half)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     got = {r.node: r.component for r in components.connected_components(
