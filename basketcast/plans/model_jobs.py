@@ -37,10 +37,12 @@ class PanelSplits:
         self.panel: DensePanel = dense_panel_of(self.tables)
         self._cached: list[DataFrame] = []
 
-    def enriched(self, split: str) -> DataFrame:
+    def enriched(self, split: str, whole: bool = False) -> DataFrame:
         """All rows of a split; of the training split at most about
-        ``MAX_TRAINING_ROWS``, as a learner's input must stay bounded."""
-        part = self.panel.split_rows(split, MAX_TRAINING_ROWS if split == "train" else None)
+        ``MAX_TRAINING_ROWS``, as a learner's input must stay bounded, unless the
+        ``whole`` split is asked for."""
+        bounded = split == "train" and not whole
+        part = self.panel.split_rows(split, MAX_TRAINING_ROWS if bounded else None)
         out = enrich_dimensions(part, self.tables.outlets, self.tables.products)
         out = out.persist(StorageLevel.DISK_ONLY)
         self._cached.append(out)
@@ -119,10 +121,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preprocessing fitted on training rows, applied to the validation rows:
+    """Preprocessing fitted on all training rows, applied to the validation rows:
     keys, label and one double column per feature."""
     with panel_splits(spark, data_dir) as s:
-        train, valid = s.enriched("train"), s.enriched("valid")
+        train, valid = s.enriched("train", whole=True), s.enriched("valid")
         prep = models.feature_prep().fit(train)
         wide, names = prep.feature_columns(valid)
         return _materialise(wide.select(*KEYS, "target", *names))

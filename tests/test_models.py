@@ -116,3 +116,13 @@ def test_permute_column_is_a_permutation(spark):
     assert moved > 300
     again = permute_column(rows.repartition(7), "v", ["k"], seed=5, buckets=4).orderBy("k")
     assert [r["v"] for r in again.collect()] == [r["v"] for r in got]
+
+
+def test_feature_matrix_is_fitted_on_the_whole_training_split(spark, small_dir, monkeypatch):
+    from basketcast.plans import model_jobs
+    monkeypatch.setattr(model_jobs, "MAX_TRAINING_ROWS", 20)
+    got = model_jobs.feature_matrix(spark, small_dir)
+    # Every split holds all customers and products, and so all categories.
+    with model_jobs.panel_splits(spark, small_dir) as s:
+        known = s.enriched("valid").agg(*[F.count_distinct(c) for c in models.TEXT]).first()
+    assert sum(c.startswith("cat__") for c in got.columns) == sum(known)
