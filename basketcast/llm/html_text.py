@@ -42,19 +42,25 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INSIDE_PARAGRAPH = frozenset("select button label".split())
 
 # What a container's tag, or a word of its class, id or role, says about the
-# text in it: log-odds that it belongs to the article.
+# text in it: log-odds that it belongs to the article.  Names are chosen freely, so
+# they count against a text only as far as the text and its neighbours can outweigh.
 TAG_EVIDENCE = {"article": 4.0, "main": 3.0, "p": 2.5, "nav": -9.0, "aside": -9.0, "footer": -9.0,
                 "header": -3.0, "form": -9.0, "fieldset": -9.0, "select": -9.0, "button": -9.0,
                 "label": -9.0, "menu": -9.0, "dialog": -9.0, "head": -9.0}
+AGAINST = -2.5
 NAME_EVIDENCE = {
     **dict.fromkeys("ad ads advert adverts advertisement sponsor sponsored promo promoted banner "
                     "cookie cookies consent gdpr notice notices alert popup modal overlay newsletter "
                     "subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs sidebar "
                     "widget footer comment comments disqus reply replies respond share sharing social "
-                    "related recommended tags pagination pager search toolbar copyright".split(), -9.0),
-    **dict.fromkeys("header masthead topbar".split(), -5.0),
+                    "related recommended tags pagination pager search toolbar copyright "
+                    "header masthead topbar".split(), AGAINST),
     **dict.fromkeys("article content main post entry story".split(), 2.0),
 }
+# Names with one of these, as in has-sidebar, tell what stands beside a text.
+LAYOUT_WORDS = frozenset("has with no without layout".split())
+# Elements that hold the article whatever their names say.
+ARTICLE_HOLDERS = frozenset("html body main article".split())
 
 
 @dataclass
@@ -67,12 +73,16 @@ class Block:
 
 
 def _container_evidence(tag: str, attrs: str) -> float:
-    found = [TAG_EVIDENCE.get(tag, 0.0)]
+    own, named = TAG_EVIDENCE.get(tag, 0.0), [0.0]
     for quoted, single, bare in _NAMES.findall(attrs):
-        words = {w.lower() for w in _WORD.findall(quoted or single or bare)}
-        found += [NAME_EVIDENCE[w] for w in words if w in NAME_EVIDENCE]
-    worst = min(found)
-    return worst if worst < 0 else max(found)
+        for name in (quoted or single or bare).split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            if not words & LAYOUT_WORDS:
+                named += [NAME_EVIDENCE[w] for w in words if w in NAME_EVIDENCE]
+    if tag in ARTICLE_HOLDERS:
+        # A comment may be an article too: then the tag says nothing.
+        return 0.0 if min(named) < 0 else max(own, *named)
+    return min(own, *named) + max(named) if min(own, *named) < 0 else max(own, *named)
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -116,7 +126,11 @@ def page_blocks(html: str | None) -> list[Block]:
                 if tag != "hr":
                     serial += 1
                     own, above = _container_evidence(tag, token["attrs"]), stack[-1][2]
-                    # Once in a menu or advert, nothing inside makes it article text.
+                    if tag == "p" and above <= AGAINST:
+                        own = min(own, 0.0)  # comments and adverts have paragraphs as well
+                    if own == AGAINST:
+                        above = min(above, 0.0)  # also where they stand inside the article
+                    # Once in a menu or form, nothing inside makes it article text.
                     total = min(own, above) if min(own, above) < -4 else max(-4.0, min(6.0, own + above))
                     stack.append((tag, serial, total))
     flush()
@@ -142,7 +156,7 @@ def fit_block_weights(pages: DataFrame, max_rows: int = 500, rounds: int = 300)
     pages that declare nothing.  ``max_rows`` bounds the pages used."""
     chosen = labelled_sample(pages.select("page_id").distinct(), "page_id", max_rows)
     rows = pages.join(chosen.hint("broadcast"), "page_id").select("html").limit(max_rows)
-    sure = [b for html in rows.toPandas()["html"] for b in page_blocks(html) if abs(b.evidence) >= 3]
+    sure = [b for html in rows.toPandas()["html"] for b in page_blocks(html) if b.evidence >= 3 or b.evidence <= AGAINST]
     y = np.array([b.evidence > 0 for b in sure], dtype=float)
     if not 0 < y.sum() < len(y):
         return PLAIN_WEIGHTS

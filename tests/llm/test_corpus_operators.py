@@ -102,6 +102,15 @@ def test_article_without_surroundings(spark):
     assert got == [(1, article, len(article)), (2, "", 0), (3, "", 0), (3, "Just one.", 9)]
 
 
+@pytest.mark.parametrize("start", [
+    "<body class='has-sidebar'>", "<body class='sidebar'>", "<div class='content with-sidebar'>",
+    "<div class='content sidebar-left'>", "<article class='post related'>"])
+def test_names_of_a_container_do_not_hide_its_article(start):
+    text = words("article", 40)
+    page = f"{start}<p>{text}</p><p>{text}</p><div class='comments'><p>Nice post.</p></div><nav>Home</nav>"
+    assert html_text.main_text(page, html_text.PLAIN_WEIGHTS) == f"{text}\n\n{text}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(5)
     for _ in range(40):
