@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm import (
-    fingerprints, html_text, language, line_dedup, mixing, near_dedup, pieces, quality, url_filter,
-    vector_search,
+    benchmark_search, fingerprints, html_text, language, line_dedup, mixing, near_dedup, pieces,
+    quality, url_filter, vector_search,
 )
 from basketcast.llm.inputs import read_columns, read_documents
 
@@ -102,3 +102,13 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_columns(spark, folder, "documents", doc_id="bigint", text="string", lang="string",
                         source="string", n_chars="bigint")
     return mixing.sample_mix(docs)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    items = read_columns(spark, folder, "benchmark", item_id="bigint", text="string")
+    found = benchmark_search.find_benchmark_passages(read_documents(spark, folder), items)
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("found.item_ids", ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"), "found.item_ids")
