@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.session import materialize
+
 # Largest side, in rows, that a job broadcasts after counting it.  Products
 # and weeks stay far below it; a side above it is joined without a broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -24,3 +26,16 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 def select_as(df: DataFrame, spec: dict[str, str]) -> DataFrame:
     """Select and cast columns to a declared output schema, in order."""
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in spec.items()])
+
+
+def number_rows(df: DataFrame, key: str) -> DataFrame:
+    """Adds ``number``, 0 for the smallest ``key`` and so on without gaps.  Rows are
+    counted per sorted partition, so none but these counts meet in one task."""
+    at, part = F.col("_at"), F.shiftright("_at", 33)
+    rows = materialize(df.orderBy(key).withColumn("_at", F.monotonically_increasing_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    number = at.bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_start")
+    return (rows.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn("number", number).drop("_at", "_part", "_start"))

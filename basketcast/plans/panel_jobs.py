@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import panel as panel_ops
 from basketcast.operators import profile
-from basketcast.operators.sampling import sample_boundary, sample_exact as exact_sample
-from basketcast.operators.sampling import sample_hash
+from basketcast.operators.panel_sample import PanelSampler
 from basketcast.plans.base import (
     ALL_LINES_SQL, DENSE_GRID_SQL, HISTORY_SQL, POS_KEYS_SQL, TOTALS_SQL, all_transactions,
     dense_panel_of, tables,
@@ -16,8 +17,8 @@ from basketcast.plans.base import (
 
 SAMPLE_SIZE = 10_000
 SAMPLE_SEED = 42
-TRAIN_KEEP = 0.8
-VALID_KEEP = 0.6
+TRAIN_KEEP = Fraction(8, 10)
+VALID_KEEP = Fraction(6, 10)
 
 
 def weekly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,39 +200,16 @@ select max(week_start) as last_week, max(week_start) + 7 as next_week from ({POS
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """10,000 training panel rows drawn exactly, seeded, without replacement."""
     panel = dense_panel_of(tables(spark, data_dir))
-    train_grid = _split_grid(panel, "train")
-    picked = exact_sample(train_grid, SAMPLE_SIZE, panel_ops.KEYS, SAMPLE_SEED)
-    return panel_ops.label_grid(picked, panel.keys, panel_ops.KEYS).select(
-        *panel_ops.KEYS, "target")
-
-
-def _split_grid(panel: panel_ops.DensePanel, split: str) -> DataFrame:
-    return panel.grid(split=split).select(*panel_ops.KEYS)
+    return PanelSampler.of(panel, "train", SAMPLE_SEED).sample(SAMPLE_SIZE)
 
 
 def downsample_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep floor(0.8 n) training and floor(0.6 n) validation rows, seeded."""
-    from decimal import Decimal
     panel = dense_panel_of(tables(spark, data_dir))
-    sizes = {r["split"]: (r["rows"], r["positives"])
-             for r in panel.split_counts().collect()}
-    keys_split = panel.keys_with_split()
     out = []
     for split, keep in (("train", TRAIN_KEEP), ("valid", VALID_KEEP)):
-        n = int(sizes.get(split, (0, 0))[0] or 0)
-        k = int((Decimal(n) * Decimal(str(keep))).to_integral_value(rounding="ROUND_FLOOR"))
-        boundary = sample_boundary(_split_grid(panel, split), k, panel_ops.KEYS, SAMPLE_SEED) \
-            if k > 0 else None
-        if boundary is None:
-            positives = 0
-        else:
-            tup = F.struct(sample_hash(panel_ops.KEYS, SAMPLE_SEED).alias("_h"),
-                           *[F.col(c) for c in panel_ops.KEYS])
-            lim = F.struct(F.lit(boundary[0]).cast("bigint").alias("_h"),
-                           F.lit(boundary[1]).cast("bigint").alias("customer_id"),
-                           F.lit(boundary[2]).cast("bigint").alias("product_id"),
-                           F.lit(boundary[3]).cast("date").alias("week_start"))
-            positives = (keys_split.filter((F.col("split") == split) & (tup <= lim)).count())
-        out.append((split, n, k, positives))
+        sampler = PanelSampler.of(panel, split, SAMPLE_SEED)
+        kept = int(sampler.size * keep)
+        out.append((split, sampler.size, kept, sampler.sampled_positives(kept)))
     return spark.createDataFrame(
         out, "split string, rows_before bigint, rows_after bigint, positives_after bigint")
