@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from basketcast.operators.features import FeaturePrep
 from basketcast.operators.panel import KEYS
@@ -27,6 +28,8 @@ TEXT = OUTLET_TEXT + PRODUCT_TEXT
 SEED = 42
 # Deepest tree Spark ML grows.
 MAX_TREE_DEPTH = 30
+# Most values of one column that the deployed tree tells apart.
+MAX_TREE_BINS = 4096
 # Training knobs that change speed, not the fitted trees: each row's node is
 # kept in a cached, checkpointed column instead of re-walking the tree from the
 # root on every level.  Split statistics stay within Spark's default 256 MB per
@@ -102,6 +105,28 @@ def tree(max_depth: int | None = None, min_leaf: int = 1, impurity: str = "gini"
                                   featureSubsetStrategy=feature_subset, **common)
 
 
+def fit_pair_tree(pairs: DataFrame) -> PipelineModel:
+    """The deployed tree pipeline, which knows ids and attributes but no dates.
+
+    ``pairs`` has one row per customer x product with its training weeks with (pos)
+    and without (neg) a purchase; every other column is a feature by its type, so new
+    attributes join by themselves.  All rows of a pair look alike to
+    this tree, so it is fitted on pairs weighted by their weeks: every training row
+    counts, and none is built."""
+    by_type = lambda kind: [f.name for f in pairs.schema if isinstance(f.dataType, kind) and f.name not in ("pos", "neg")]
+    prep = FeaturePrep(numericCols=by_type(NumericType), textCols=by_type(StringType)).fit(pairs)
+    sizes = pairs.agg(F.sum("pos").alias("n1"), F.sum("neg").alias("n0"), F.count_distinct("customer_id"),
+                      F.count_distinct("product_id")).first()
+    if not sizes["n0"] or not sizes["n1"]:
+        raise ValueError("the tree needs both classes in training")
+    n = sizes["n0"] + sizes["n1"]
+    rows = prep.transform(pairs).select("features", F.inline(F.array(
+        F.struct(F.lit(0).alias("target"), (F.col("neg") * (n / (2 * sizes["n0"]))).alias("weight")),
+        F.struct(F.lit(1).alias("target"), (F.col("pos") * (n / (2 * sizes["n1"]))).alias("weight")))))
+    learner = tree(max_bins=min(MAX_TREE_BINS, max(64, *sizes[2:])))
+    return PipelineModel([prep, learner.fit(rows.where("weight > 0"))])
+
+
 def fit_pipeline(train: DataFrame, prep: FeaturePrep, classifier) -> PipelineModel:
     return Pipeline(stages=[prep, classifier]).fit(train)
 

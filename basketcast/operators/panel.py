@@ -157,6 +157,23 @@ class DensePanel:
                 grid = grid.filter(share < float(max_rows / size))
         return label_grid(grid, self.keys, KEYS)
 
+    def pair_counts(self, split: str = "train") -> DataFrame:
+        """Every customer x product of the panel with the number of the split's weeks
+        in which the pair bought (pos) and did not (neg)."""
+        weeks = self.week_counts().filter(F.col("split") == split).agg(F.count(F.lit(1)).alias("weeks"))
+        bought = (self.keys_with_split().filter(F.col("split") == split)
+                  .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("pos")))
+        products = bounded_broadcast(self.keys.select("product_id").distinct())
+        pairs = self.keys.select("customer_id").distinct().crossJoin(products)
+        pos = F.coalesce("pos", F.lit(0).cast("bigint"))
+        return (pairs.join(bought, ["customer_id", "product_id"], "left").crossJoin(F.broadcast(weeks))
+                .select("customer_id", "product_id", pos.alias("pos"), (F.col("weeks") - pos).alias("neg")))
+
+    def expand_pairs(self, pairs: DataFrame, split: str) -> DataFrame:
+        """The labelled rows of a split with the columns of their pair in ``pairs``."""
+        weeks = self.week_counts().filter(F.col("split") == split).select("week_start")
+        return label_grid(pairs.crossJoin(F.broadcast(weeks)), self.keys, KEYS)
+
     def rows(self, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """The labelled panel: grid rows left-joined to the positive keys."""
         return label_grid(self.grid(limit), self.keys, KEYS)

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import metrics, models
+from basketcast.operators.input_statistics import input_statistics
 from basketcast.operators.pair_rate import PAIR_KEYS, fit_pair_rate_on_keys
 from basketcast.operators.panel import KEYS, DensePanel
 from basketcast.operators.transactions import enrich_dimensions
 from basketcast.plans.base import DENSE_GRID_SQL, PAIR_RATE_SQL, TOTALS_SQL, dense_panel_of, tables
 from basketcast.session import materialize, work_dir
+from basketcast.sources.tables import OUTLET_NUMERIC, OUTLET_TEXT, PRODUCT_NUMERIC, PRODUCT_TEXT
 
 # Labelled rows that the learners are fitted on; validation always covers all.
 MAX_TRAINING_ROWS = 200_000
@@ -70,8 +72,7 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 def uniform_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded coin flip per validation row, independent of features."""
-    panel = dense_panel_of(tables(spark, data_dir))
-    valid = panel.rows_with_split().filter(F.col("split") == "valid")
+    valid = dense_panel_of(tables(spark, data_dir)).split_rows("valid")
     return models.uniform_baseline(valid).select(*KEYS, "target", "prediction")
 
 
@@ -97,27 +98,43 @@ def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
                           lambda n: models.boosted(), "ratio")
 
 
+@contextmanager
+def enriched_pairs(spark: SparkSession, data_dir: str):
+    """The dense panel of a data folder and its customer x product pairs, with their
+    training weeks and attributes."""
+    t = tables(spark, data_dir)
+    panel = dense_panel_of(t)
+    outlets, products = (
+        attributes.withColumnsRenamed({c: f"{table}_{c.replace('.', '_')}" for c in attributes.columns if c != key})
+        for attributes, table, key in ((t.outlet_attributes, "outlet", "customer_id"),
+                                       (t.product_attributes, "product", "product_id")))
+    pairs = enrich_dimensions(panel.pair_counts("train"), outlets, products).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield panel, pairs
+    finally:
+        pairs.unpersist()
+
+
 def tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed unpruned, class-balanced Gini tree, ids as features."""
-    out = _fit_and_score(spark, data_dir, models.feature_prep(with_ids=True),
-                         lambda n: models.tree(), "balanced")
-    return out.select(*KEYS, "target", "prediction")
+    """The deployed unpruned, class-balanced Gini tree on ids and attributes.  It
+    knows no dates, so a pair has one prediction for all weeks."""
+    with enriched_pairs(spark, data_dir) as (panel, pairs):
+        scored = models.score(models.fit_pair_tree(pairs), pairs).select(*PAIR_KEYS, "prediction")
+        return _materialise(panel.expand_pairs(scored, "valid").select(*KEYS, "target", "prediction"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the tree pipeline, save it, reload it from storage and score the
+    """Fit the deployed tree, save it, reload it from storage and score the
     validation rows with both; the two predictions must agree."""
     path = model_dir or work_dir(spark, "tree-model")
-    with panel_splits(spark, data_dir) as s:
-        train, valid = s.enriched("train"), s.enriched("valid")
-        weighted = models.with_weights(train, models.class_counts(train), "balanced")
-        fitted = models.fit_pipeline(weighted, models.feature_prep(with_ids=True), models.tree())
+    with enriched_pairs(spark, data_dir) as (panel, pairs):
+        fitted = models.fit_pair_tree(pairs)
         fitted.write().save(path)
-        loaded = PipelineModel.load(path)
-        first = (models.score(fitted, valid)
-                 .withColumnRenamed("prediction", "prediction_saved").drop("probability"))
-        both = models.score(loaded, first).withColumnRenamed("prediction", "prediction_loaded")
-        return _materialise(both.select(*KEYS, "prediction_saved", "prediction_loaded"))
+        both = pairs
+        for model, name in ((fitted, "prediction_saved"), (PipelineModel.load(path), "prediction_loaded")):
+            both = models.score(model, both).withColumnRenamed("prediction", name).drop("probability")
+        both = both.select(*PAIR_KEYS, "prediction_saved", "prediction_loaded")
+        return _materialise(panel.expand_pairs(both, "valid").select(*KEYS, "prediction_saved", "prediction_loaded"))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +147,39 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         return _materialise(wide.select(*KEYS, "target", *names))
 
 
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input of the deployed tree with its statistics over the training rows."""
+    t = tables(spark, data_dir)
+    panel = dense_panel_of(t)
+    size = panel.split_counts().where("split = 'train'").agg(F.sum("rows")).first()[0] or 0
+    return (input_statistics(panel.keys.select("customer_id").distinct(), t.outlet_attributes, "outlets", int(size))
+            .unionByName(input_statistics(panel.keys.select("product_id").distinct(), t.product_attributes,
+                                          "products", int(size))))
+
+
+def _input_sql(table: str, key: str, numeric: list[str], text: list[str]) -> str:
+    """The rows of one dimension's columns, counted over the whole training grid."""
+    rows = f"""select g.{key} as id, d.* from g left join {table} d on d.{key} = g.{key}"""
+    value = lambda c: "id" if c == key else f'case when isnan("{c}"::double) then null else "{c}" end'
+    parts = [f"""
+select '{table}' as table_name, '{c}' as column_name, null::varchar as category, count(*) - count(v) as missing,
+       avg(coalesce(v, m)) as mean, stddev_pop(coalesce(v, m)) as std
+from (select {value(c)} as v, (select median({value(c)}) from ({rows})) as m from ({rows}))""" for c in [key, *numeric]]
+    parts += [f"""
+select '{table}', '{c}', v, any_value(missing), sum(n) / any_value(total), sqrt(sum(n) / any_value(total)
+       * (1 - sum(n) / any_value(total)))
+from (select coalesce(v, first(v) over (order by v is null, n desc, v)) as v, n,
+             sum(n) over () as total, coalesce(sum(n) filter (v is null) over (), 0) as missing
+      from (select "{c}" as v, count(*) as n from ({rows}) group by 1)) group by v""" for c in text]
+    return " union all ".join(parts)
+
+
+MODEL_INPUTS_SQL = f"""
+with g as materialized (select g.* from ({DENSE_GRID_SQL}) g, ({TOTALS_SQL}) where week_start <= train_end)
+{_input_sql("outlets", "customer_id", OUTLET_NUMERIC, OUTLET_TEXT)} union all
+{_input_sql("products", "product_id", PRODUCT_NUMERIC, PRODUCT_TEXT)}"""
+
+
 # ---------------------------------------------------------------- pair-rate reports
 
 def _pair_rate_confusion(panel: DensePanel) -> DataFrame:
@@ -256,9 +306,6 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     input column (outlet and product attributes, the week, the ids) is
     permuted among validation rows, seeded."""
     from basketcast.operators import importance
-    from basketcast.sources.tables import (
-        OUTLET_NUMERIC, OUTLET_TEXT, PRODUCT_NUMERIC, PRODUCT_TEXT,
-    )
     columns = (["customer_id", "product_id", "week_start"] + OUTLET_NUMERIC + OUTLET_TEXT
                + PRODUCT_NUMERIC + PRODUCT_TEXT)
     with panel_splits(spark, data_dir) as s:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 from basketcast.functions.dates import to_timestamp_ntz
 from basketcast.functions.text import batch_number
@@ -114,6 +115,19 @@ def products_from_frame(df: DataFrame) -> DataFrame:
     )
 
 
+def attributes_from_frame(df: DataFrame, key: str) -> DataFrame:
+    """``key`` and every integer, floating-point (as double, NaN as null) and text
+    column of a dimension, whatever their names; columns of other types are left out."""
+    stored = resolve_columns(df, [key], "dimension")[key]
+    cols = [F.col(stored).cast("bigint").alias(key)]
+    for field in df.schema:
+        if field.name != stored and isinstance(field.dataType, (IntegralType, FloatType, DoubleType)):
+            cols.append(_no_nan(F.col(f"`{field.name}`").cast("double")).alias(field.name))
+        elif field.name != stored and isinstance(field.dataType, StringType):
+            cols.append(F.col(f"`{field.name}`"))
+    return df.select(*cols)
+
+
 def read_outlets(spark: SparkSession, path: str) -> DataFrame:
     """Customer dimension with NaN coordinates as nulls."""
     return outlets_from_frame(spark.read.parquet(path))
@@ -173,6 +187,14 @@ class Tables:
     def products(self) -> DataFrame:
         return read_products(self.spark, self.path("products"))
 
+    @property
+    def outlet_attributes(self) -> DataFrame:
+        return attributes_from_frame(self.raw("outlets"), "customer_id")
+
+    @property
+    def product_attributes(self) -> DataFrame:
+        return attributes_from_frame(self.raw("products"), "product_id")
+
     @property
     def pair_lines(self) -> DataFrame:
         return read_pair_lines(self.spark, self.path("pair_files"))
