@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.dates import week_start
-from basketcast.operators import drift as drift_ops
+from basketcast.operators import drift as drift_ops, list_backtest
 from basketcast.operators.common import bounded_broadcast, ratio
 from basketcast.operators.pair_rate import (
     PAIR_KEYS, PairRateModel, fit_pair_rate, fit_pair_rate_panel,
@@ -21,7 +21,7 @@ from basketcast.plans.base import (
 )
 from basketcast.session import materialize, path_exists, work_dir
 from basketcast.sources import files
-from basketcast.sources.tables import REQUIRED_COLUMNS
+from basketcast.sources.tables import REQUIRED_COLUMNS, Tables
 
 TX_OUT = ["customer_id", "product_id", "purchase_date", "order_id", "items"]
 
@@ -280,6 +280,16 @@ from d, l, w"""
 
 # ---------------------------------------------------------------- honest back-test
 
+def keys_by_arrival(t: Tables) -> DataFrame:
+    """Weekly positive keys of history and batches with ``known_from``, the first
+    batch that made them known (a very small number for the history)."""
+    lines = positive_transactions(append_batches(t.purchases, t.batches)).withColumn(
+        "known_from", F.coalesce(F.col("batch_id"), F.lit(-(2 ** 31)).cast("int")))
+    return materialize(
+        lines.select(*PAIR_KEYS, week_start("purchase_date").alias("week_start"), "known_from")
+        .groupBy(*PAIR_KEYS, "week_start").agg(F.min("known_from").alias("known_from")))
+
+
 def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every batch N: the pair-rate model fitted on history plus batches
     below N, against the pairs batch N really bought.
@@ -290,11 +300,7 @@ def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     are never multiplied by the folds.
     """
     t = tables(spark, data_dir)
-    lines = positive_transactions(append_batches(t.purchases, t.batches)).withColumn(
-        "known_from", F.coalesce(F.col("batch_id"), F.lit(-(2 ** 31)).cast("int")))
-    keys = materialize(
-        lines.select(*PAIR_KEYS, week_start("purchase_date").alias("week_start"), "known_from")
-        .groupBy(*PAIR_KEYS, "week_start").agg(F.min("known_from").alias("known_from")))
+    keys = keys_by_arrival(t)
     folds = materialize(t.batches.select(F.col("batch_id").alias("fold")).distinct())
     realised = realised_pairs(t.batches).withColumnRenamed("batch_id", "fold")
     bought = realised.groupBy("fold").agg(F.count(F.lit(1)).alias("realised"))
@@ -380,3 +386,53 @@ select fold as batch_id, predicted, realised, hits,
        case when realised = 0 then 0 else hits / realised end as recall,
        case when predicted + realised = 0 then 0 else 2 * hits / (predicted + realised) end as f1
 from z"""
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every batch: how many of each buyer's top five products were bought, from
+    the priority list of the data known before it and from a plain popularity list."""
+    t = tables(spark, data_dir)
+    keys = keys_by_arrival(t)
+    realised = materialize(realised_pairs(t.batches).withColumnRenamed("batch_id", "fold"))
+    folds = realised.select("fold").distinct()
+    judged = list_backtest.judged_customers(
+        keys, realised, fold_totals(keys, folds), list_backtest.popular_products(keys, folds))
+    return list_backtest.score_lists(judged).select(
+        F.col("fold").alias("batch_id"), "list", "customers", "hits", "precision", "recall", "mrr")
+
+
+# Every fold's whole lists, ranked over all customers and products.
+RECOMMENDATION_BACKTEST_SQL = f"""
+with pos as (select customer_id, product_id, date_trunc('week', purchase_date)::date as w,
+                    coalesce(batch_id, -2147483648) as kf
+             from (({HISTORY_SQL}) union all ({BATCHES_SQL})) where items > 0),
+folds as (select distinct kf as fold from pos where kf > -2147483648),
+fk as (select distinct fold, customer_id, product_id, w from pos, folds where kf < fold),
+tot as (select fold, count(distinct customer_id) as c, count(distinct product_id) as q,
+               min(w) + cast(floor((max(w) - min(w)) * 0.6) as integer) as te
+        from fk group by fold),
+tr as (select fk.* from fk join tot using (fold) where w <= te),
+tw as (select fold, count(distinct w) as t, count(*) as p from tr group by fold),
+prob as (select fold, customer_id, product_id,
+                (n * (c * q * t - p))::double / (n * (c * q * t - p) + (t - n) * p)::double as probability
+         from (select fold, customer_id, product_id, count(*) as n from tr group by all)
+         join tw using (fold) join tot using (fold)),
+cs as (select distinct fold, customer_id from fk),
+ps as (select fold, product_id, count(distinct customer_id) as n from fk group by all),
+lists as (
+  select fold, customer_id, product_id, 'personal' as list,
+         row_number() over (partition by fold, customer_id order by coalesce(probability, 0) desc, product_id) as rank
+  from cs join ps using (fold) left join prob using (fold, customer_id, product_id)
+  union all
+  select fold, customer_id, product_id, 'popular',
+         row_number() over (partition by fold, customer_id order by n desc, product_id)
+  from cs join ps using (fold)),
+rl as (select distinct kf as fold, customer_id, product_id from pos semi join folds on kf = fold),
+j as (select fold, customer_id, count(*) as bought from rl semi join cs using (fold, customer_id) group by all),
+h as (select fold, customer_id, list, count(*) as hits, min(rank) as best
+      from lists semi join rl using (fold, customer_id, product_id) where rank <= 5 group by all)
+select fold as batch_id, l.list, count(*) as customers, coalesce(sum(hits), 0) as hits,
+       coalesce(sum(hits), 0) / (5 * count(*)) as precision, avg(coalesce(hits, 0) / bought) as recall,
+       avg(coalesce(1 / best, 0)) as mrr
+from j cross join (values ('personal'), ('popular')) l(list) left join h using (fold, customer_id, list)
+group by all"""
