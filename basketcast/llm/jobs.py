@@ -84,11 +84,10 @@ def delete_repeated_document_lines(spark: SparkSession, folder: str) -> DataFram
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, with proof that they decode to it."""
-    path = piece_model_path()
-    encoded = pieces.encode_texts(read_documents(spark, folder), path)
-    return pieces.decode_ids(encoded, path).select(
-        "doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+    rows = pieces.encode_with_proof(read_documents(spark, folder), piece_model_path())
+    ids = F.col("encoded.piece_ids")
+    return rows.select("doc_id", ids.alias("piece_ids"), F.coalesce(F.size(ids), F.lit(0)).alias("n_pieces"),
+                       "encoded.round_trip")
 
 
 def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,12 +183,26 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.withColumn("piece_ids", encode("text"))
 
 
+def encode_with_proof(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``encoded``: piece_ids, the ids of each whole text (null for null),
+    and round_trip, whether they decode to it.  Each text is encoded once."""
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+
+    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        model, ids = shared.value, [shared.value.encode(text) for text in texts]
+        same = [model.decode(i) == text for i, text in zip(ids, texts)]
+        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
+
+    return docs.withColumn("encoded", encode("text"))
+
+
 def decode_ids(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with ``decoded``, the text of its ``piece_ids``."""
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(shared.value.decode)
+        return ids.map(lambda row: None if row is None else shared.value.decode(row.tolist()))
 
     return docs.withColumn("decoded", decode("piece_ids"))

@@ -76,6 +76,11 @@ def test_encoding_equals_the_model_library_and_decodes(spark):
     for r in pieces.decode_ids(pieces.encode_texts(docs, path), path).collect():
         assert r.decoded == r.text
         assert r.piece_ids == (None if r.text is None else library.encode(r.text))
+    proven = pieces.encode_with_proof(docs.union(docs).withColumn("encoded", F.lit(1)), path)
+    rows = proven.select("text", "encoded.*").collect()
+    assert len(rows) == 2 * docs.count() and all(r.round_trip for r in rows)
+    assert all(r.piece_ids == (None if r.text is None else library.encode(r.text)) for r in rows)
+    assert pieces.encode_with_proof(docs.limit(0), path).count() == 0
 
 
 def test_ids_are_given_out_before_a_long_text_ends():
