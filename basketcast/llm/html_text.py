@@ -27,6 +27,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|</?[a-z][^>]*(?:>|\Z)"  # a tag with an unclosed quote
     r"|(?P<text>[^<]+|<)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -59,6 +60,10 @@ NAME_EVIDENCE = {
 }
 # Names with one of these, as in has-sidebar, tell what stands beside a text.
 LAYOUT_WORDS = frozenset("has with no without layout".split())
+# A name with one of these is about readers' comments, as comment-content is.
+COMMENT_WORDS = frozenset("comment comments disqus reply replies respond".split())
+# A form around any of these holds a whole page, as some servers write it.
+PAGE_PARTS = frozenset("nav header footer main article section aside h1".split())
 # Elements that hold the article whatever their names say.
 ARTICLE_HOLDERS = frozenset("html body main article".split())
 
@@ -77,6 +82,8 @@ def _container_evidence(tag: str, attrs: str) -> float:
     for quoted, single, bare in _NAMES.findall(attrs):
         for name in (quoted or single or bare).split():
             words = {w.lower() for w in _WORD.findall(name)}
+            if words & COMMENT_WORDS:
+                words &= COMMENT_WORDS
             if not words & LAYOUT_WORDS:
                 named += [NAME_EVIDENCE[w] for w in words if w in NAME_EVIDENCE]
     if tag in ARTICLE_HOLDERS:
@@ -85,6 +92,19 @@ def _container_evidence(tag: str, attrs: str) -> float:
     return min(own, *named) + max(named) if min(own, *named) < 0 else max(own, *named)
 
 
+def _page_forms(html: str) -> set[int]:
+    """Where the forms start that hold parts of the page rather than fields."""
+    found: set[int] = set()
+    start = None
+    for token in _TOKEN.finditer(html):
+        tag = (token["tag"] or "").lower()
+        if tag == "form":
+            start = None if token["end"] else token.start()
+        elif tag in PAGE_PARTS and start is not None:
+            found.add(start)
+    return found
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """Text blocks in page order, character references decoded and white space
     collapsed.  Unclosed elements end with their container or the page."""
@@ -103,7 +123,9 @@ def page_blocks(html: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html or ""):
+    html = html or ""
+    page_forms = _page_forms(html) if "<form" in html.lower() else set()
+    for token in _TOKEN.finditer(html):
         text, tag = token["text"], token["tag"]
         if text:
             parts.append(text)
@@ -121,11 +143,15 @@ def page_blocks(html: str | None) -> list[Block]:
                     if tag in open_tags:
                         del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
                     continue
+                if "head" in open_tags:  # left open; none of these elements can stand in it
+                    del stack[open_tags.index("head"):]
+                    open_tags = [s[0] for s in stack]
                 if open_tags[-1] == "p" and tag not in INSIDE_PARAGRAPH or open_tags[-1] == tag == "li":
                     stack.pop()
                 if tag != "hr":
                     serial += 1
-                    own, above = _container_evidence(tag, token["attrs"]), stack[-1][2]
+                    kind = "div" if token.start() in page_forms else tag
+                    own, above = _container_evidence(kind, token["attrs"]), stack[-1][2]
                     if tag == "p" and above <= AGAINST:
                         own = min(own, 0.0)  # comments and adverts have paragraphs as well
                     if own == AGAINST:

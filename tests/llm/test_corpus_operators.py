@@ -92,6 +92,24 @@ def test_ids_are_given_out_before_a_long_text_ends():
 
 # Page text
 
+def test_main_text_of_careless_pages():
+    """Pages as people write them: an open head, one form around everything, a quote
+    that is never closed, comments in containers that are called content."""
+    article = f"<h1>Title here</h1><p>{words(1, 60)}.</p><p>{words(2, 60)}.</p>"
+    text = f"Title here\n\n{words(1, 60)}.\n\n{words(2, 60)}."
+    menu = "<nav><a href='/'>Home</a> <a href='/a'>About us</a></nav>"
+    field = "<form><label>Search</label><input name=q><button>Go</button></form>"
+    pages = {
+        "open head": f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<article>{article}</article>",
+        "no body": f"<html><head><title>T</title><div>{article}</div>{field}",
+        "one form": f"<body><form method=post>{menu}<div>{article}</div><footer>Imprint</footer></form></body>",
+        "open quote": f"<body>{field}<article>{article}</article><a href=\"/x>",
+        "comments": f"<body><article>{article}</article><div class='comment-content'><p>{words(3, 40)}.</p></div>",
+    }
+    for name, page in pages.items():
+        assert html_text.main_text(page, html_text.PLAIN_WEIGHTS) == text, name
+
+
 def test_article_without_surroundings(spark):
     html = """<html><head><title>T</title><script>var t="</p>";</script></head><body>
       <header><a href=x>Home</a></header><div class="cookie-notice">We use cookies here.</div>
