@@ -9,7 +9,6 @@ the training left aside then calibrates the probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from basketcast.llm.inputs import labelled_sample
 BITS = 14
 SLICE = 1 << 18
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # By code point; the last entry stands for all characters beyond the table.
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(65536)] + [True])
 
@@ -144,7 +142,7 @@ def predict_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     """Language and probability of each whole text."""
     out = []
     for text in texts:
-        if not model.languages or text is None or not _LETTER.search(text):
+        if not model.languages or text is None or not any(map(str.isalpha, text)):
             out.append((UNDETERMINED, 0.0))
             continue
         at, x = _features(text, model.idf)

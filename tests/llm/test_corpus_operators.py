@@ -276,7 +276,7 @@ def test_languages_held_out(spark, data_root):
     model = language.fit_language(docs.where("doc_id % 4 != 2"), max_rows=150)
     held = language.predict_language(docs.where("doc_id % 4 = 2"), model)
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !!")], DOCS)
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !!"), (4, "x² ½ ①"[1:])], DOCS)
     assert {(r.lang_pred, r.score) for r in language.predict_language(odd, model).collect()} == {("und", 0.0)}
 
 
