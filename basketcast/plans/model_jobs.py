@@ -23,7 +23,7 @@ from basketcast.operators.panel import KEYS, DensePanel
 from basketcast.operators.transactions import enrich_dimensions
 from basketcast.plans.base import DENSE_GRID_SQL, PAIR_RATE_SQL, TOTALS_SQL, dense_panel_of, tables
 from basketcast.session import materialize, work_dir
-from basketcast.sources.tables import OUTLET_NUMERIC, OUTLET_TEXT, PRODUCT_NUMERIC, PRODUCT_TEXT
+from basketcast.sources.tables import OUTLET_NUMERIC, OUTLET_TEXT, PRODUCT_NUMERIC, PRODUCT_TEXT, Tables
 
 # Labelled rows that the learners are fitted on; validation always covers all.
 MAX_TRAINING_ROWS = 200_000
@@ -98,19 +98,25 @@ def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
                           lambda n: models.boosted(), "ratio")
 
 
-@contextmanager
-def enriched_pairs(spark: SparkSession, data_dir: str):
-    """The dense panel of a data folder and its customer x product pairs, with their
-    training weeks and attributes."""
-    t = tables(spark, data_dir)
-    panel = dense_panel_of(t)
+def with_attributes(pairs: DataFrame, t: Tables) -> DataFrame:
+    """``pairs`` with every attribute of their outlet and product, named after its table
+    as both may have one of the same name."""
     outlets, products = (
         attributes.withColumnsRenamed({c: f"{table}_{c.replace('.', '_')}" for c in attributes.columns if c != key})
         for attributes, table, key in ((t.outlet_attributes, "outlet", "customer_id"),
                                        (t.product_attributes, "product", "product_id")))
-    pairs = enrich_dimensions(panel.pair_counts("train"), outlets, products).persist(StorageLevel.DISK_ONLY)
+    return enrich_dimensions(pairs, outlets, products)
+
+
+@contextmanager
+def enriched_pairs(spark: SparkSession, data_dir: str):
+    """The tables of a data folder, their dense panel and its customer x product pairs,
+    with their training weeks and attributes."""
+    t = tables(spark, data_dir)
+    panel = dense_panel_of(t)
+    pairs = with_attributes(panel.pair_counts("train"), t).persist(StorageLevel.DISK_ONLY)
     try:
-        yield panel, pairs
+        yield t, panel, pairs
     finally:
         pairs.unpersist()
 
@@ -118,7 +124,7 @@ def enriched_pairs(spark: SparkSession, data_dir: str):
 def tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed unpruned, class-balanced Gini tree on ids and attributes.  It
     knows no dates, so a pair has one prediction for all weeks."""
-    with enriched_pairs(spark, data_dir) as (panel, pairs):
+    with enriched_pairs(spark, data_dir) as (_, panel, pairs):
         scored = models.score(models.fit_pair_tree(pairs), pairs).select(*PAIR_KEYS, "prediction")
         return _materialise(panel.expand_pairs(scored, "valid").select(*KEYS, "target", "prediction"))
 
@@ -127,7 +133,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Fit the deployed tree, save it, reload it from storage and score the
     validation rows with both; the two predictions must agree."""
     path = model_dir or work_dir(spark, "tree-model")
-    with enriched_pairs(spark, data_dir) as (panel, pairs):
+    with enriched_pairs(spark, data_dir) as (_, panel, pairs):
         fitted = models.fit_pair_tree(pairs)
         fitted.write().save(path)
         both = pairs

@@ -24,7 +24,7 @@ def test_new_columns_become_inputs_and_features(spark, small_dir, scratch):
     rows = {(r.table_name, r.column_name, r.category) for r in model_jobs.model_inputs(spark, scratch).collect()}
     assert {("outlets", "fridge doors", None), ("outlets", "size", "big"), ("products", "size", None)} <= rows
     assert not {"opened", "empty"} & {column for _, column, _ in rows}
-    with model_jobs.enriched_pairs(spark, scratch) as (_, pairs):
+    with model_jobs.enriched_pairs(spark, scratch) as (_, _, pairs):
         prep = model_jobs.models.fit_pair_tree(pairs).stages[0]
     assert {"outlet_fridge doors", "product_size"} <= set(prep.stats["numeric"])
     assert "outlet_size" in prep.stats["text"]
