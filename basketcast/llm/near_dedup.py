@@ -14,6 +14,10 @@ Where more documents share a prefix than the widest pass reaches, as texts from
 one template do, a link may join documents that never stand close.  The
 documents of such crowded stretches are therefore also joined on their rarest
 shingles: two sets that overlap by 80 percent must share one of those.
+
+Candidates are first compared by the parities of their sets: one bit for each of 512
+slots, saying whether an odd number of shingles falls there.  Two sets differ in at
+least as many shingles as parities, so this refutes most pairs and no link.
 """
 
 from __future__ import annotations
@@ -48,6 +52,10 @@ CROWDED_DEPTH = 3
 COUNTERS = 1 << 20
 _EACH_NIBBLE = np.uint64(0x1111111111111111)
 FILTER_BITS = 1 << 26
+PARITY_BITS = 512
+# Shingles of two sets up to which parities alone refute all but similar pairs.  Only
+# larger sets are also held to LEAST_AGREEMENT.
+PARITY_LIMIT = 3 * PARITY_BITS
 
 _RNG = np.random.default_rng(7)
 _FACTORS = (_RNG.integers(1, 1 << 63, (TREES * DEPTH, 1), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -82,6 +90,12 @@ def signature(codes: np.ndarray) -> np.ndarray:
     return low.astype(">u4")
 
 
+def parities(codes: np.ndarray) -> np.ndarray:
+    """For each slot, in 64-bit words, whether an odd number of ``codes`` falls there."""
+    counts = np.bincount((codes % np.uint64(PARITY_BITS)).astype(np.intp), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.uint64)
+
+
 def _sketch(docs: DataFrame, size: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,21 +103,22 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                 "digest": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "signature": [signature(s).tobytes() for s in sets]})
+                "signature": [signature(s).tobytes() for s in sets],
+                "parity": [parities(s).tobytes() for s in sets]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
+        sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary, parity binary")
 
 
 def _grow_trees(distinct: DataFrame, trees: int) -> DataFrame:
     """A row for each document and tree: its MinHash prefix there, four bits of
-    every MinHash value, and the component found so far."""
+    every MinHash value followed by the parities, and the component found so far."""
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.frombuffer(b"".join(batch["signature"]), dtype=">u4").reshape(len(batch), -1)
             low = (values & 15).astype(np.uint8)
-            bits = [b.tobytes() for b in low[:, ::2] << 4 | low[:, 1::2]]
+            bits = [b.tobytes() + p for b, p in zip(low[:, ::2] << 4 | low[:, 1::2], batch["parity"], strict=True)]
             for tree in range(trees):
                 prefix = np.ascontiguousarray(values[:, tree * DEPTH:(tree + 1) * DEPTH])
                 yield pd.DataFrame({
@@ -131,8 +146,8 @@ def _crowded(rows: pd.DataFrame) -> np.ndarray:
 
 def _close_pairs(rows: pd.DataFrame, reach: int) -> Iterator[pd.DataFrame]:
     """Pairs (a, b) of ``rows``, which are in order of ``place``, at most ``reach``
-    places apart in one tree, whose sizes and signature bits allow a link, unless
-    they share a component already.
+    places apart in one tree, whose sizes, parities and signature bits allow a link,
+    unless they share a component already.
 
     Passes that reach beyond the next row leave out crowded stretches, where the
     join on rare shingles finds every link."""
@@ -142,12 +157,15 @@ def _close_pairs(rows: pd.DataFrame, reach: int) -> Iterator[pd.DataFrame]:
     sparse = ~_crowded(rows) if reach > 1 else np.ones(len(rows), dtype=bool)
     for lag in range(1, min(reach, len(rows) - 1) + 1):
         other = bits[lag:] ^ bits[:-lag]
+        unlike = np.bitwise_count(other[:, -(PARITY_BITS // 64):]).sum(axis=1, dtype=np.int64)
+        other = other[:, :-(PARITY_BITS // 64)]
         other |= other >> np.uint64(2)
         other |= other >> np.uint64(1)
         differing = np.bitwise_count(other & _EACH_NIBBLE).sum(axis=1, dtype=np.int64)
         small, large = np.minimum(n[lag:], n[:-lag]), np.maximum(n[lag:], n[:-lag])
         near = np.flatnonzero(
-            (differing <= TREES * DEPTH - LEAST_AGREEMENT) & (100 * small >= PERCENT * large)
+            ((differing <= TREES * DEPTH - LEAST_AGREEMENT) | (small + large <= PARITY_LIMIT)) & (100 * small >= PERCENT * large)
+            & ((100 + PERCENT) * unlike <= (100 - PERCENT) * (small + large))
             & (place[lag:] - place[:-lag] <= reach) & (sparse[lag:] | sparse[:-lag])
             & (tree[lag:] == tree[:-lag]) & (component[lag:] != component[:-lag]))
         a, b = doc[near], doc[near + lag]
@@ -258,13 +276,15 @@ def _rarest_shingles(texts: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for doc, component, text in zip(batch["doc"], batch["component"], batch["text"], strict=True):
                 codes = shingle_codes(text, size)
-                n = len(codes)
+                n, parity = len(codes), parities(codes).view(np.int64)
                 codes = codes[np.lexsort((codes, shared.value[codes % np.uint64(COUNTERS)]))]
                 codes = codes[:n + 1 - (PERCENT * n + 99) // 100]
                 yield pd.DataFrame({"shingle": codes.view(np.int64), "place": np.arange(len(codes)),
-                                    "n": n, "doc": doc, "component": component})
+                                    "n": n, "doc": doc, "component": component,
+                                    "parity": [parity] * len(codes)})
 
-    return texts.mapInPandas(rarest, "shingle bigint, place bigint, n bigint, doc bigint, component bigint")
+    return texts.mapInPandas(rarest, "shingle bigint, place bigint, n bigint, doc bigint, component bigint, "
+                                     "parity array<bigint>")
 
 
 def _rare_pairs(texts: DataFrame, size: int) -> DataFrame:
@@ -286,11 +306,13 @@ def _rare_pairs(texts: DataFrame, size: int) -> DataFrame:
     x, y = small.alias("x"), rows.alias("y")
     # What is left of both sets from the first shared shingle on must hold the rest.
     rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
+    unlike = sum(F.bit_count(F.expr(f"x.parity[{i}] ^ y.parity[{i}]")) for i in range(PARITY_BITS // 64))
     return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.with_major") == F.col("y.major"))
                   & (F.col("x.component") != F.col("y.component"))
                   & F.expr("x.n < y.n or x.n = y.n and x.doc < y.doc")
                   & (100 * F.col("x.n") >= PERCENT * F.col("y.n"))
-                  & ((100 + PERCENT) * rest >= PERCENT * F.expr("x.n + y.n"))).select(
+                  & ((100 + PERCENT) * rest >= PERCENT * F.expr("x.n + y.n"))
+                  & ((100 + PERCENT) * unlike <= (100 - PERCENT) * F.expr("x.n + y.n"))).select(
         F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
 
 
@@ -328,9 +350,9 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     known = sketches.where("doc_id is not null and n_shingles > 0")
     distinct = compact(known.groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"),
-        F.first("signature").alias("signature")))
+        F.first("signature").alias("signature"), F.first("parity").alias("parity")))
     size_of_tree = distinct.count()
-    state = distinct.select("doc", "n", "signature", F.col("doc").alias("component"))
+    state = distinct.select("doc", "n", "signature", "parity", F.col("doc").alias("component"))
     links = crowded = None
     for trees, reach in PASSES:
         tasks = tasks_for(docs, trees * size_of_tree)
@@ -339,7 +361,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         state = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
-            "doc", "n", "signature", F.coalesce("component", "doc").alias("component"))
+            "doc", "n", "signature", "parity", F.coalesce("component", "doc").alias("component"))
     crowded = compact(crowded.distinct().join(state.select("doc", "component").distinct(), "doc"))
     if crowded.select("component").distinct().count() > 1:
         texts = _texts_of(docs, crowded.select(F.col("doc").alias("a"), F.col("doc").alias("b")))

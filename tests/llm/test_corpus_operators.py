@@ -204,6 +204,16 @@ def test_links_among_many_texts_of_one_template(spark):
     assert [got[i].component_id for i in range(2 * half)] == [i % half for i in range(2 * half)]
 
 
+def test_parities_differ_no_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for n in (1, 30, 400, 5000):
+        a = np.unique(rng.integers(0, 1 << 62, n, dtype=np.uint64))
+        b = np.union1d(a[n // 5:], rng.integers(0, 1 << 62, n // 6, dtype=np.uint64))
+        unlike = np.bitwise_count(near_dedup.parities(a) ^ near_dedup.parities(b)).sum()
+        assert (n < 2) or 0 < unlike <= len(np.setxor1d(a, b))
+    assert not near_dedup.parities(np.array([], dtype=np.uint64)).any()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     got = {r.node: r.component for r in components.connected_components(
