@@ -34,3 +34,10 @@ def test_grid_free_jobs_do_not_cross_the_panel(spark, small_dir):
 def test_dense_grid_broadcasts_the_small_side(spark, small_dir):
     text = plan_text(panel_jobs.dense_panel(spark, small_dir))
     assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("job", [panel_jobs.active_panel])
+def test_panel_rows_are_never_shuffled_or_joined(spark, small_dir, job):
+    text = plan_text(job(spark, small_dir))
+    after_crossing = text[:text.index("BroadcastNestedLoopJoin")]
+    assert "Exchange" not in after_crossing and "HashJoin" not in after_crossing and "MergeJoin" not in after_crossing
