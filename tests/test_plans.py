@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketcast.plans import evaluation_jobs, operations, panel_jobs, serving_jobs
+from basketcast.plans import evaluation_jobs, history_jobs, operations, panel_jobs, serving_jobs
 
 
 def plan_text(df):
@@ -36,7 +36,7 @@ def test_dense_grid_broadcasts_the_small_side(spark, small_dir):
     assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
 
 
-@pytest.mark.parametrize("job", [panel_jobs.active_panel, panel_jobs.dense_panel])
+@pytest.mark.parametrize("job", [panel_jobs.active_panel, panel_jobs.dense_panel, history_jobs.history_features])
 def test_panel_rows_are_never_shuffled_or_joined(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     after_crossing = text[:text.index("BroadcastNestedLoopJoin")]
