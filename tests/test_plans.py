@@ -44,7 +44,7 @@ def test_panel_rows_are_never_shuffled_or_joined(spark, small_dir, job):
 
 
 @pytest.mark.parametrize("job", [
-    serving_jobs.serve_product_buyers, serving_jobs.serve_other_buyers])
+    serving_jobs.scoring_candidates, serving_jobs.serve_product_buyers, serving_jobs.serve_other_buyers])
 def test_requests_meet_outlets_in_blocks(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     below = text[text.index("Generate inline(_right"):]
