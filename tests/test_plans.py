@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketcast.plans import evaluation_jobs, history_jobs, operations, panel_jobs, serving_jobs
+from basketcast.plans import evaluation_jobs, history_jobs, model_jobs, operations, panel_jobs, serving_jobs
 
 
 def plan_text(df):
@@ -49,3 +49,8 @@ def test_requests_meet_outlets_in_blocks(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     below = text[text.index("Generate inline(_right"):]
     assert below.split("Exchange ")[1].startswith("RoundRobinPartitioning")
+
+
+def test_features_are_built_as_they_are_read(spark, small_dir):
+    text = plan_text(model_jobs.feature_matrix(spark, small_dir))
+    assert "BroadcastNestedLoopJoin" in text and "InMemoryTableScan" not in text
