@@ -35,10 +35,9 @@ def test_tree_has_one_answer_per_pair_and_agrees_with_the_pair_rates(spark, smal
     answers = scored.groupBy(*PAIR).agg(F.min("prediction").alias("low"), F.max("prediction").alias("high"))
     assert answers.where("low <> high").count() == 0
     rates = operations.pair_rate_model(spark, small_dir).select(*PAIR, "prediction")
-    # All ids of this table are told apart, but Spark leaves a node whole where no
-    # single split lowers its impurity.
+    # An unpruned tree tells every pair apart.
     both = answers.join(rates, PAIR, "left").fillna(0, ["prediction"])
-    assert both.where("prediction <> low").count() < 0.01 * both.count()
+    assert both.where("prediction <> low").count() == 0
     assert f1(scored) > coin
 
 
