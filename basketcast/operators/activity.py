@@ -30,14 +30,19 @@ def customer_activity(tx: DataFrame, outlets: DataFrame) -> DataFrame:
     """Per buying customer: lines, orders, products, active weeks, items and
     the first and last purchase, and whether the outlet is registered."""
     pos = positive_transactions(tx)
-    per = pos.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct(week_start("purchase_date")).alias("active_weeks"),
-        F.sum("items").alias("items"),
-        F.min("purchase_date").alias("first_purchase"),
-        F.max("purchase_date").alias("last_purchase"))
+    per = (pos.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("items").alias("items"),
+        F.min("purchase_date").alias("first_purchase"), F.max("purchase_date").alias("last_purchase"))
+        .groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), F.sum("items").alias("items"),
+        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase")))
+    # Distinct products and weeks come from their few combinations, not from every line.
+    for name, value in (("products", F.col("product_id")), ("active_weeks", week_start("purchase_date"))):
+        distinct = pos.select(F.col("customer_id").alias("_c"), value.alias("_value")).distinct()
+        counts = distinct.groupBy("_c").agg(F.count("_value").alias(name))
+        per = per.join(counts, F.col("customer_id").eqNullSafe(F.col("_c"))).drop("_c")
+    per = per.select("customer_id", "lines", "orders", "products", "active_weeks", "items", "first_purchase",
+                     "last_purchase")
     known = outlets.select("customer_id").distinct().withColumn("registered", F.lit(True))
     return (per.join(known, "customer_id", "left")
             .withColumn("registered", F.coalesce("registered", F.lit(False))))

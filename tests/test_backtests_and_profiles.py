@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators.pair_rate import fit_pair_rate
 from basketcast.operators.transactions import append_batches, realised_pairs
-from basketcast.plans import operations, panel_jobs, profile_jobs
+from basketcast.plans import activity_jobs, operations, panel_jobs, profile_jobs
 from basketcast.plans.base import tables
 from tests.oracle import duck
 
@@ -83,3 +83,11 @@ def test_sample_exact_is_training_rows(spark, small_dir):
     assert s.select("customer_id", "product_id", "week_start").distinct().count() == s.count()
     cut = panel_jobs.dense_panel_of(tables(spark, small_dir)).totals().collect()[0]["train_end"]
     assert s.filter(F.col("week_start") > F.lit(cut)).count() == 0
+
+
+def test_customer_activity_reads_each_line_once_per_count(spark, small_dir, capsys):
+    activity = activity_jobs.customer_activity(spark, small_dir)
+    capsys.readouterr()
+    activity.explain()
+    # Several distinct counts in one aggregate would copy every line for each of them.
+    assert "Aggregate" in (plan := capsys.readouterr().out) and "Expand" not in plan
