@@ -92,7 +92,8 @@ def repeated_runs(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = []
     while covered <= longest:
         fitting = runs.where((F.col("length") >= covered) & (F.col("length") < 2 * covered))
-        found.append(_later_copies(ranked, fitting, covered))
+        # Kept as found, so that no later plan holds the joins of every length.
+        found.append(materialize(_later_copies(ranked, fitting, covered)))
         following = ranked.select("doc", "version", (F.col("line") - covered).alias("line"),
                                   F.col("rank").alias("next"))
         pairs = ranked.withColumnRenamed("rank", "head").join(following, PLACE)

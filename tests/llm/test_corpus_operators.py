@@ -69,6 +69,17 @@ def test_repeated_lines_match_brute_force(spark):
 TEXTS = ["", " ", "Hello  world\n tab\tend ", "日本 𐍈 é", "aaaaaaaabbbab" * 30, "<s> <0x0A> don't", None]
 
 
+def test_found_copies_are_kept_without_the_plans_that_found_them(spark, capsys):
+    # Made up for the test: two documents that share eight lines of one word.
+    text = "\n".join("abcdefgh")
+    rows = spark.createDataFrame([(1, 1, text), (2, 2, text)], "doc bigint, version bigint, text string")
+    runs = line_dedup.repeated_runs(rows, min_words=5)
+    assert runs.select("doc").distinct().collect() == [(2,)]
+    capsys.readouterr()
+    runs.explain()
+    assert "Scan" in (plan := capsys.readouterr().out) and "Join" not in plan
+
+
 def test_encoding_equals_the_model_library_and_decodes(spark):
     path = piece_model_path()
     library = SentencePieceProcessor(model_proto=open(path, "rb").read())
