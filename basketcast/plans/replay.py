@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.text import batch_number
 from basketcast.operators.drift import DRIFT_THRESHOLD
 from basketcast.operators.pair_rate import PAIR_KEYS, PairRateModel, fit_pair_rate_panel
-from basketcast.operators.panel import KEYS, DensePanel, positive_keys
+from basketcast.operators.panel import KEYS, DensePanel, with_week
 from basketcast.operators.transactions import positive_transactions
 from basketcast.plans.base import ALL_LINES_SQL, BATCHES_SQL, tables
 from basketcast.plans.operations import run_dir
@@ -52,9 +52,13 @@ def _record(spark: SparkSession, state_dir: str, **values) -> Row:
 
 
 def _store_lines(lines: DataFrame, folder: str) -> Row:
-    """Writes the weekly keys of a step's positive lines; their items and number."""
-    positive_keys(lines).write.parquet(f"{folder}/keys")
-    return positive_transactions(lines).agg(F.sum("items").alias("items"), F.count("*").alias("lines")).first()
+    """Writes the weekly keys of a step's positive lines, each with its items and number of
+    lines; the totals of both.  The lines themselves are read once."""
+    weekly = with_week(positive_transactions(lines)).groupBy(*KEYS).agg(
+        F.sum("items").alias("items"), F.count(F.lit(1)).alias("lines"))
+    weekly.write.parquet(f"{folder}/keys")
+    stored = lines.sparkSession.read.schema(weekly.schema).parquet(f"{folder}/keys")
+    return stored.agg(F.sum("items").alias("items"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")).first()
 
 
 def _fit(spark: SparkSession, folders: list[str], path: str) -> None:
